@@ -26,7 +26,7 @@ def recipe_columns(recipe: dict[str, list[str]], name: str = "{col}_{stat}",
             expr = stat(s, col, cond)
             if segment_nulls:
                 expr = nonempty(expr, cond)
-            out.append(expr.cast("double").alias(name.format(col=col, stat=s)))
+            out.append(expr.cast("double").alias(name.format(col=col, stat=s, STAT=s.upper())))
     return out
 
 
@@ -43,7 +43,7 @@ def segment_columns(segments: dict[str, Column], recipe: dict[str, list[str]],
     for seg, cond in segments.items():
         for col, stats in recipe.items():
             for s in stats:
-                alias = name.format(segment=seg, col=col, stat=s)
+                alias = name.format(segment=seg, col=col, stat=s, STAT=s.upper())
                 out.append(nonempty(stat(s, col, cond), cond).cast("double").alias(alias))
     return out
 

@@ -74,3 +74,25 @@ def latest_value(col: str, order: list[Column]) -> Column:
     """The value of ``col`` on the newest row, as an aggregate (``max_by`` on
     a struct of the order columns; no window, so skew-safe)."""
     return F.max_by(F.col(col), F.struct(*order))
+
+
+def period_columns(specs: list[tuple[str, list[str]]], periods: dict[str, int | None],
+                   rn: str = "rn", name: str = "{period}{col}_{stat}") -> list:
+    """Statistics over the newest k rows for each named period (``None``
+    means all rows), from one ranked frame."""
+    from ..functions.stats import stat as _stat
+    out = []
+    for period, k in periods.items():
+        cond = None if k is None else (F.col(rn) <= k)
+        for col, stats in specs:
+            for s in stats:
+                out.append(_stat(s, col, cond).cast("double").alias(name.format(period=period, col=col, stat=s)))
+    return out
+
+
+def latest_group_rows(df: DataFrame, ranked: DataFrame, key: str, sub: str) -> DataFrame:
+    """All rows of ``df`` that belong to the ``sub`` entity (e.g. loan) owning
+    the key's newest row (``rn`` = 1 in ``ranked``).  The join is on
+    (key, sub), so a key with many loans is spread over many partitions."""
+    newest = ranked.where(F.col("rn") == 1).select(key, sub).distinct()
+    return df.join(newest, on=[key, sub], how="inner")
