@@ -51,3 +51,16 @@ def overlay_columns(base: DataFrame, patch: DataFrame, key: str) -> DataFrame:
     b, p = base.alias("b"), patch.alias("p")
     cols = [F.col(f"p.{c}").alias(c) if c in shared else F.col(f"b.{c}").alias(c) for c in base.columns]
     return b.join(p, on=key, how="left").select(cols)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join where a null key matches a null key (for grouping keys that
+    may be null, such as a pooled 'all folds' row); the keys appear once."""
+    if not keys:
+        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_rk_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
