@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from ..operators.clean import string_columns
 from ..operators.encode import apply_codes, fit_first_appearance
-from ..operators.joins import assemble
+from ..operators.joins import assemble, prefix_columns
 from ..sources.tables import applications, read_table
 from . import bureau, card, installments, pos, previous
 from .application import auto_log, classic_application, feature_store, life_stage, recency_application
@@ -32,9 +32,13 @@ def blocks(spark: SparkSession, source_dir: str, generation: str) -> tuple[DataF
                  card.classic_card(t("credit_card_balance"))]
     elif generation == "recency":
         spine = recency_application(apps)
-        parts = [bureau.recency_bureau(t("bureau")), previous.recency_previous(t("previous_application")),
-                 pos.recency_pos(t("pos_cash_balance")), installments.recency_installments(t("installments_payments")),
-                 card.recency_card(t("credit_card_balance"))]
+        # second-generation blocks share statistic names, so each is prefixed by its table
+        named = [("bureau__", bureau.recency_bureau(t("bureau"))),
+                 ("previous_application__", previous.recency_previous(t("previous_application"))),
+                 ("pos_cash__", pos.recency_pos(t("pos_cash_balance"))),
+                 ("installments__", installments.recency_installments(t("installments_payments"))),
+                 ("credit_card__", card.recency_card(t("credit_card_balance")))]
+        parts = [prefix_columns(block, prefix, keep=["SK_ID_CURR"]) for prefix, block in named]
     else:
         raise ValueError(generation)
     return spine, parts
