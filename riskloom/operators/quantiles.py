@@ -34,6 +34,12 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     for g in groups:
         vals = vals.where(F.col(g).isNotNull())
+    largest = vals.groupBy(*groups).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= accuracy:
+        # every group is small: Spark's exact percentile holds at most
+        # ``accuracy`` values per group, so one aggregate is enough
+        return vals.groupBy(*groups).agg(*[F.percentile("_v", float(q)).alias(out.format(i=i))
+                                           for i, q in enumerate(qs)])
     fracs = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-margin, margin)})
     sketch = vals.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
