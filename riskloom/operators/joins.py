@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from ..session import stored
 
 # Largest number of rows a side may have to be broadcast on purpose.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -19,10 +20,10 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     count and the later join read the same stored rows and a lost executor
     does not recompute its lineage.
     """
-    stored = small.checkpoint(eager=True)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
+    kept = small.transform(stored)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
 
 
 def assemble(spine: DataFrame, blocks: list[DataFrame], key: str | list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from ..session import stored
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -27,7 +28,7 @@ def global_rank(df: DataFrame, order: list[Column], partitions: int | None = Non
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
     # Store the numbered rows once so that counts and ranks read the same
     # partitioning (a recomputation could sample other range bounds).
-    ranged = ranged.checkpoint(eager=True)
+    ranged = ranged.transform(stored)
     counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, acc = [], 0
     for pid in range(max(counts) + 1 if counts else 0):
@@ -68,7 +69,7 @@ def prefix_sums(df: DataFrame, groups: list[str], order: list[str], values: list
                 carry[v] += float(col.sum())
             yield pd.DataFrame(pdf)
 
-    local_sums = ranged.mapInPandas(local, schema).checkpoint(eager=True)
+    local_sums = ranged.mapInPandas(local, schema).transform(stored)
     totals = {r["_pid"]: r for r in local_sums.groupBy("_pid").agg(
         *[F.sum(v).cast("double").alias(v) for v in values]).collect()}
     n_pid = max(totals) + 1 if totals else 0

@@ -21,6 +21,7 @@ from .application import BUILDING, EXT, SCORE_AND_BUILDING, feature_store
 from .imputation import standardize
 from .matrix import build_matrix, stored_matrix
 from .training import _features, _folds
+from ..session import stored
 
 PREDICTORS = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "DAYS_BIRTH", "REGION_POPULATION_RELATIVE"]
 
@@ -162,7 +163,7 @@ def autoencode_features(spark: SparkSession, source_dir: str, dims: tuple[int, .
     matrix = stored_matrix(spark, source_dir)
     cols = _features(matrix)
     scaled, _ = standardize(matrix.select("SK_ID_CURR", *cols), cols)
-    scaled = scaled.na.fill(0.0).checkpoint(eager=True)
+    scaled = scaled.na.fill(0.0).transform(stored)
     params, _ = train_autoencoder(scaled, cols, list(dims), epochs=epochs)
     return encode(scaled, "SK_ID_CURR", cols, params)
 
@@ -173,7 +174,7 @@ def knn_imputation_variant(spark: SparkSession, source_dir: str, k: int = 65, bl
     result as the variant ``knn_k<k>``."""
     matrix = stored_matrix(spark, source_dir)
     train = read_table(spark, source_dir, "application_train")
-    corr = correlation_matrix(train, numeric_columns(train, exclude=("SK_ID_CURR", "TARGET"))).checkpoint(eager=True)
+    corr = correlation_matrix(train, numeric_columns(train, exclude=("SK_ID_CURR", "TARGET"))).transform(stored)
     kept = [r["feature"] for r in correlated_subset(corr, correlated_pairs(corr)).where("kept").collect()]
     cols = [c for c in kept if c in matrix.columns] or [c for c in SCORE_AND_BUILDING if c in matrix.columns]
     scaled, fitted = standardize(matrix.select("SK_ID_CURR", *cols), cols)

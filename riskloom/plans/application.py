@@ -18,7 +18,7 @@ from ..operators.peers import peer_residuals, peer_stats
 from ..operators.quantiles import column_medians
 from ..operators.ranking import global_rank
 from ..operators.rowwise import row_kurtosis, row_null_count, row_stat
-from ..session import work_dir
+from ..session import work_dir, stored
 from ..sources.feature_store import FeatureStore
 from ..sources.tables import applications, read_table
 
@@ -246,7 +246,7 @@ def classic_application(apps: DataFrame, nan_as_category: bool = False) -> DataF
         (c("OBS_30_CNT_SOCIAL_CIRCLE") + c("DEF_30_CNT_SOCIAL_CIRCLE") + 2 * c("OBS_60_CNT_SOCIAL_CIRCLE")
          + 2 * c("DEF_60_CNT_SOCIAL_CIRCLE")).alias("SOCIAL_PRED"),
     )
-    feats = feats.checkpoint(eager=True)
+    feats = feats.transform(stored)
     # squared deviations: missing cells take that column's median
     meds = column_medians(feats, [f"{e}_VAR" for e in EXT])
     feats = feats.withColumns({k: F.coalesce(c(k), F.lit(v)) for k, v in meds.items() if v is not None})
@@ -254,7 +254,7 @@ def classic_application(apps: DataFrame, nan_as_category: bool = False) -> DataF
                      [(["ORGANIZATION_TYPE"], [("AMT_INCOME_TOTAL", "median")])],
                      name=lambda col, keys, s: "NEW_INC_BY_ORG").select("SK_ID_CURR", "NEW_INC_BY_ORG")
     feats = feats.join(org, "SK_ID_CURR", "left")
-    feats = peer_stats(feats, CLASSIC_PEERS, name=classic_peer_name).checkpoint(eager=True)
+    feats = peer_stats(feats, CLASSIC_PEERS, name=classic_peer_name).transform(stored)
     feats = factorize(feats, ["CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY"], order="SK_ID_CURR")
     cats = string_columns(feats)
     encoded, _ = one_hot(feats, fit_one_hot(feats, cats), null_indicator=nan_as_category)

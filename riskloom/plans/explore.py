@@ -14,6 +14,7 @@ from ..operators.clean import numeric_columns, string_columns
 from ..operators.sampling import assign_folds as assign_folds_op
 from ..operators.sampling import sample_rows
 from ..sources.tables import applications, read_table
+from ..session import stored
 
 HISTORY_TABLES = ["bureau", "bureau_balance", "previous_application", "pos_cash_balance", "installments_payments",
                   "credit_card_balance"]
@@ -76,11 +77,11 @@ def target_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def correlated_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return corr_ops.correlated_pairs(correlation_matrix(spark, source_dir).checkpoint(eager=True))
+    return corr_ops.correlated_pairs(correlation_matrix(spark, source_dir).transform(stored))
 
 
 def correlated_subset(spark: SparkSession, source_dir: str) -> DataFrame:
-    corr = correlation_matrix(spark, source_dir).checkpoint(eager=True)
+    corr = correlation_matrix(spark, source_dir).transform(stored)
     return corr_ops.correlated_subset(corr, corr_ops.correlated_pairs(corr))
 
 

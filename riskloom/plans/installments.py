@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.safe import positive_part, ratio, ratio_zero
 from ..functions.stats import stat
 from ..operators.aggregate import recipe_columns
-from ..operators.history import latest_group_rows, period_columns, rank_newest, slope_column
+from ..operators.history import (ARRAY_STATS, array_period_stat, latest_group_rows, period_columns, rank_newest,
+                                 recent_values, slope_column)
 from ..sources.tables import read_table
 
 AGG_PERIODS = [1, 5, 10, 20, 50, 100]
@@ -75,17 +76,32 @@ def _period_names(period: str) -> list[str]:
 def recency_installments(ins: DataFrame) -> DataFrame:
     """The 424 second-generation installment features per applicant (wide):
     recipe statistics, shape statistics over the newest 1..100 and all
-    installments, five period fractions, four trends, newest-loan statistics."""
+    installments, five period fractions, four trends, newest-loan statistics.
+
+    Order statistics (medians, IQRs) are kept out of the large aggregates:
+    mixing object aggregates into one aggregate with hundreds of declarative
+    statistics pushes all of them off the fast hash-aggregation path."""
     p = _with_lateness(ins)
     name = "{col}_grouped_by_SK_ID_CURR_with_{stat}"
+    every = {"all_installment_": None}
     everything = p.groupBy("SK_ID_CURR").agg(
         *recipe_columns({c: ["mean", "min", "max", "sum", "var"] for c in RECIPE_COLUMNS}, name),
-        *period_columns(PERIOD_SPECS, {"all_installment_": None}))
+        *period_columns(PERIOD_SPECS, every, skip=ARRAY_STATS, limit_all=True))
+    ordered = p.groupBy("SK_ID_CURR").agg(*[
+        stat(s, c).cast("double").alias(f"all_installment_{c}_{s}")
+        for c, stats in PERIOD_SPECS for s in stats if s in ARRAY_STATS])
     ranked = rank_newest(p, "SK_ID_CURR", newest_first(), k_max=max(TREND_PERIODS + AGG_PERIODS))
+    limited = {f"last_{k}_": k for k in AGG_PERIODS}
+    shaped = [c for c, stats in PERIOD_SPECS if any(s in ARRAY_STATS for s in stats)]
     recent = ranked.groupBy("SK_ID_CURR").agg(
-        *period_columns(PERIOD_SPECS, {f"last_{k}_": k for k in AGG_PERIODS}),
+        *period_columns(PERIOD_SPECS, limited, skip=ARRAY_STATS),
         *[slope_column(c, "rn", k).alias(f"{k}_period_trend_{c}")
           for k in TREND_PERIODS for c in ["installment_paid_late_in_days", "installment_paid_over_amount"]])
+    arrays = ranked.where(F.col("rn") <= max(AGG_PERIODS)).groupBy("SK_ID_CURR").agg(
+        *[recent_values(c, max(AGG_PERIODS)) for c in shaped])
+    arrays = arrays.select("SK_ID_CURR", *[array_period_stat(c, k, s).alias(f"{pn}{c}_{s}") for pn, k in limited.items()
+                                           for c, stats in PERIOD_SPECS for s in stats if s in ARRAY_STATS])
+    recent = recent.join(arrays, "SK_ID_CURR")
     fractions = []
     for short, long in PERIOD_FRACTIONS:
         for s_name, l_name in zip(_period_names(f"last_{short}_"), _period_names(f"last_{long}_")):
@@ -94,7 +110,8 @@ def recency_installments(ins: DataFrame) -> DataFrame:
     recent = recent.select("*", *fractions)
     last = latest_group_rows(p, ranked, "SK_ID_CURR", "SK_ID_PREV").groupBy("SK_ID_CURR").agg(
         *period_columns(LAST_LOAN_SPECS, {"last_loan_": None}))
-    return everything.join(recent, "SK_ID_CURR", "left").join(last, "SK_ID_CURR", "left")
+    return (everything.join(ordered, "SK_ID_CURR").join(recent, "SK_ID_CURR", "left")
+            .join(last, "SK_ID_CURR", "left"))
 
 
 def installment_features_recency(spark: SparkSession, source_dir: str) -> DataFrame:

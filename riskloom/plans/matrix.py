@@ -17,6 +17,7 @@ from ..operators.joins import assemble, prefix_columns
 from ..sources.tables import applications, read_table
 from . import bureau, card, installments, pos, previous
 from .application import auto_log, classic_application, feature_store, life_stage, recency_application
+from ..session import stored
 
 GENERATIONS = ("classic", "recency")
 
@@ -59,8 +60,8 @@ def build_matrix(spark: SparkSession, source_dir: str, generation: str = "classi
     spine, parts = blocks(spark, source_dir, generation)
     # each block is stored once, so the wide join plan reads stored rows
     # instead of re-deriving every block for each action below
-    spine = spine.checkpoint(eager=True)
-    parts = [p.checkpoint(eager=True) for p in parts]
+    spine = spine.transform(stored)
+    parts = [p.transform(stored) for p in parts]
     wide = assemble(spine, parts, "SK_ID_CURR")
     wide = wide.drop(*[c for c in drop if c in wide.columns])
     cats = string_columns(wide)
@@ -69,7 +70,7 @@ def build_matrix(spark: SparkSession, source_dir: str, generation: str = "classi
         wide = apply_codes(wide, vocab, cats, null_code=0, unseen_code=-1)
     features = [f.name for f in wide.schema.fields if f.name not in ("SK_ID_CURR", "TARGET")
                 and isinstance(f.dataType, (NumericType, StringType))]
-    wide = wide.checkpoint(eager=True)
+    wide = wide.transform(stored)
     const = set(constant_columns(wide, features))
     return wide.select("SK_ID_CURR", "TARGET", *[F.col(c).cast("double").alias(c) for c in features if c not in const])
 

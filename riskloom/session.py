@@ -66,3 +66,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def unique_dir(spark: SparkSession, name: str) -> str:
     """A folder that no other run uses, for one-off intermediate results."""
     return work_dir(spark, f"{name}/{uuid.uuid4().hex}")
+
+
+def stored(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage
+    (use with ``DataFrame.transform``)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

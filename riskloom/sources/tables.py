@@ -10,9 +10,21 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that has fewer partitions than the session's
+    parallelism (a small file read as one split), so the map-side work before
+    the first shuffle uses every core.  Large inputs already have more splits
+    than cores and are left as read; filters and column pruning still reach
+    the scan below the repartition."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One delivered table, as stored (Parquet keeps the declared types)."""
-    return spark.read.parquet(table_path(source_dir, name))
+    return spread(spark.read.parquet(table_path(source_dir, name)))
 
 
 def applications(spark: SparkSession, source_dir: str) -> DataFrame:
