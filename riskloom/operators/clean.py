@@ -43,3 +43,25 @@ def select_features(df: DataFrame, exclude: tuple[str, ...] = ("SK_ID_CURR", "TA
     (absent names ignored), optionally containing a fragment or numeric."""
     cols = numeric_columns(df) if numeric_only else list(df.columns)
     return [c for c in cols if c not in exclude and c not in drop and (contains is None or contains in c)]
+
+
+def split_labelled(df: DataFrame, label: str = "TARGET") -> tuple[DataFrame, DataFrame]:
+    """Rows with a label (to train on) and rows without one (to score)."""
+    return df.where(F.col(label).isNotNull()), df.where(F.col(label).isNull())
+
+
+def filter_rows(df: DataFrame, equals: dict | None = None, not_equals: dict | None = None,
+                contains: dict | None = None, isin: dict | None = None, any_of: bool = False) -> DataFrame:
+    """Rows matching equality, null-keeping inequality (a null differs from
+    every value), substring and list-membership conditions, combined with
+    AND (or OR when ``any_of``)."""
+    conds = [F.col(c) == v for c, v in (equals or {}).items()]
+    conds += [~F.col(c).eqNullSafe(v) for c, v in (not_equals or {}).items()]
+    conds += [F.col(c).contains(v) for c, v in (contains or {}).items()]
+    conds += [F.col(c).isin(list(v)) for c, v in (isin or {}).items()]
+    if not conds:
+        return df
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = (cond | c) if any_of else (cond & c)
+    return df.where(F.coalesce(cond, F.lit(False)))

@@ -16,10 +16,11 @@ from ..operators.encode import apply_codes, fit_first_appearance
 from ..operators.joins import assemble, prefix_columns
 from ..sources.tables import applications, read_table
 from . import bureau, card, installments, pos, previous
-from .application import auto_log, classic_application, feature_store, life_stage, recency_application
+from ..operators.clean import sentinel_to_null
+from .application import RECENCY_SENTINELS, auto_log, classic_application, feature_store, life_stage, recency_application
 from ..session import stored
 
-GENERATIONS = ("classic", "recency")
+GENERATIONS = ("classic", "recency", "raw")
 
 
 def blocks(spark: SparkSession, source_dir: str, generation: str) -> tuple[DataFrame, list[DataFrame]]:
@@ -40,6 +41,16 @@ def blocks(spark: SparkSession, source_dir: str, generation: str) -> tuple[DataF
                  ("installments__", installments.recency_installments(t("installments_payments"))),
                  ("credit_card__", card.recency_card(t("credit_card_balance")))]
         parts = [prefix_columns(block, prefix, keep=["SK_ID_CURR"]) for prefix, block in named]
+    elif generation == "raw":
+        # no hand-made applicant features: cleaned application columns plus the
+        # second-generation history blocks, as input for correlation studies
+        spine = sentinel_to_null(apps, RECENCY_SENTINELS)
+        named = [("bureau__", bureau.recency_bureau(t("bureau"))),
+                 ("previous_application__", previous.recency_previous(t("previous_application"))),
+                 ("pos_cash__", pos.recency_pos(t("pos_cash_balance"))),
+                 ("installments__", installments.recency_installments(t("installments_payments"))),
+                 ("credit_card__", card.recency_card(t("credit_card_balance")))]
+        parts = [prefix_columns(block, prefix, keep=["SK_ID_CURR"]) for prefix, block in named]
     else:
         raise ValueError(generation)
     return spine, parts
