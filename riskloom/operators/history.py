@@ -23,10 +23,6 @@ SALT_BUCKETS = 64
 MAX_HOT_KEYS = 10_000
 
 
-def _ordering(order: list[Column]) -> list[Column]:
-    return order
-
-
 def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> list:
     """Keys with more than ``hot_rows`` rows (at most ``max_keys`` of them)."""
     rows = (df.groupBy(key).count().where(F.col("count") > hot_rows)

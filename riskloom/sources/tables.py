@@ -12,8 +12,8 @@ def table_path(source_dir: str, name: str) -> str:
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin an input that has fewer partitions than the session's
-    parallelism (a small file read as one split), so the map-side work before
-    the first shuffle uses every core.  Large inputs already have more splits
+    parallelism (a small file read as one split), so wide row-wise work
+    before the first shuffle uses every core.  Large inputs already have more splits
     than cores and are left as read; filters and column pruning still reach
     the scan below the repartition."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
@@ -24,7 +24,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One delivered table, as stored (Parquet keeps the declared types)."""
-    return spread(spark.read.parquet(table_path(source_dir, name)))
+    return spark.read.parquet(table_path(source_dir, name))
 
 
 def applications(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def applications(spark: SparkSession, source_dir: str) -> DataFrame:
     unlabelled ones, which is how the feature matrix marks rows to score."""
     train = read_table(spark, source_dir, "application_train")
     test = read_table(spark, source_dir, "application_test")
-    return train.unionByName(test.withColumn("TARGET", F.lit(None).cast("int")))
+    # applicant jobs compute many row-wise features before any shuffle
+    return spread(train.unionByName(test.withColumn("TARGET", F.lit(None).cast("int"))))
 
 
 def applications_with_origin(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ def test_normal_quantile_matches_python(spark):
 
 
 def test_rank_gauss_four_values(spark):
+    # made-up applicants and incomes for the test
     df = spark.createDataFrame([(1, 10.0), (2, 30.0), (3, 20.0), (4, 40.0), (5, None)], "SK_ID_CURR long, x double")
     out = {r[0]: r[1] for r in application.rank_gauss(df, "x", "SK_ID_CURR").select("SK_ID_CURR", "rank_gauss").collect()}
     assert out[5] is None
@@ -40,6 +41,7 @@ def test_erfinv_symmetry(spark):
 
 
 def test_exact_quantiles_small_and_bracketed(spark):
+    # made-up grouped values for the test
     rng = np.random.default_rng(1)
     vals = rng.normal(size=5000).round(3)
     pdf = pd.DataFrame({"g": ["a"] * 2500 + ["b"] * 2500, "v": vals})
@@ -167,7 +169,7 @@ def test_blend_law(spark, sf_dir):
 
 
 @pytest.mark.slow
-def test_kfold_contract(spark, sf_dir):
+def test_kfold_scores_cover_every_applicant(spark, sf_dir):
     out = training.kfold_train_and_score(spark, sf_dir).toPandas()
     train = pd.read_parquet(f"{sf_dir}/application_train.parquet")
     test = pd.read_parquet(f"{sf_dir}/application_test.parquet")
