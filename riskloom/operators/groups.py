@@ -3,7 +3,8 @@
 A plain grouped map gathers every row of a key into one task.  When the
 user's features combine from parts (sums, counts, minima, maxima), pass
 ``combine``: the rows of keys with more than ``hot_rows`` rows are then
-split into ``chunks`` hash slices, the function runs on each slice, and the
+split into hash slices of about ``hot_rows / 4`` rows, the function runs
+on each slice, and the
 partial rows are merged per key with a native aggregate, so a key with a
 third of all rows still spreads over tasks.
 """
@@ -15,18 +16,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .history import HOT_ROWS, hot_keys
+from .history import HOT_ROWS, hot_key_counts, slice_of
 
 COMBINERS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def group_apply(df: DataFrame, key: str, func: Callable, schema: str,
-                combine: dict[str, str] | None = None, chunks: int = 64, hot_rows: int = HOT_ROWS) -> DataFrame:
+                combine: dict[str, str] | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One feature row per key from ``func`` (pandas frame in, frame out)."""
     if not combine:
         return df.groupBy(key).applyInPandas(func, schema)
-    hot = hot_keys(df, key, hot_rows)
-    chunk = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(chunks))
-    salted = df.withColumn("_chunk", F.when(F.col(key).isin(hot), chunk).otherwise(F.lit(0)) if hot else F.lit(0))
+    counts = hot_key_counts(df, key, hot_rows)
+    salted = df.withColumn("_chunk", slice_of(key, counts, hot_rows // 4, df.columns) if counts else F.lit(0))
     parts = salted.groupBy(key, "_chunk").applyInPandas(lambda pdf: func(pdf.drop(columns=["_chunk"])), schema)
     return parts.groupBy(key).agg(*[COMBINERS[how](c).alias(c) for c, how in combine.items()])

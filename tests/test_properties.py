@@ -178,3 +178,25 @@ def test_kfold_scores_cover_every_applicant(spark, sf_dir):
     assert lab["fold"].notna().all() and lab["oof_score"].between(0, 1).all() and lab["test_score"].isna().all()
     unl = out[out["SK_ID_CURR"].isin(test["SK_ID_CURR"])]
     assert unl["fold"].isna().all() and unl["test_score"].between(0, 1).all()
+
+
+def test_hot_key_paths_match_plain_paths(spark, sf_dir):
+    """Forcing every applicant onto the heavy-key path (tiny threshold) gives
+    the same newest-k ranking and the same combined user features."""
+    from riskloom.operators.groups import group_apply
+    from riskloom.operators.history import rank_newest
+    from riskloom.plans.installments import newest_first
+    from riskloom.plans.store_jobs import PAYMENT_SCHEMA, payment_behaviour
+    from riskloom.sources.tables import read_table
+
+    ins = read_table(spark, sf_dir, "installments_payments")
+    hot = rank_newest(ins, "SK_ID_CURR", newest_first(), k_max=10, hot_rows=100)
+    plain = rank_newest(ins, "SK_ID_CURR", newest_first(), k_max=10, hot_rows=10 ** 9)
+    assert hot.exceptAll(plain).count() == 0 and plain.exceptAll(hot).count() == 0
+    comb = {"n_payments": "sum", "n_late": "sum", "late_days_sum": "sum", "late_days_max": "max", "short_sum": "sum"}
+    x = group_apply(ins, "SK_ID_CURR", payment_behaviour, PAYMENT_SCHEMA, combine=comb, hot_rows=100).toPandas()
+    y = group_apply(ins, "SK_ID_CURR", payment_behaviour, PAYMENT_SCHEMA, combine=comb, hot_rows=10 ** 9).toPandas()
+    m = x.merge(y, on="SK_ID_CURR", suffixes=("", "_p"))
+    assert len(m) == len(x) == len(y)
+    for c in comb:
+        assert np.allclose(m[c], m[c + "_p"], rtol=1e-12, atol=1e-9)
