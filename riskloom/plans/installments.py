@@ -9,8 +9,10 @@ from ..functions.safe import positive_part, ratio, ratio_zero
 from ..functions.stats import stat
 from ..operators.aggregate import recipe_columns
 from ..operators.history import latest_group_rows, period_columns, rank_newest, slope_column
+from ..operators.quantiles import exact_quantiles
 from ..sources.tables import read_table
 
+ORDER_STATS = ("median", "iqr")
 AGG_PERIODS = [1, 5, 10, 20, 50, 100]
 TREND_PERIODS = [10, 50, 100, 500]
 PERIOD_FRACTIONS = [(5, 20), (5, 50), (10, 50), (10, 100), (20, 100)]
@@ -78,9 +80,20 @@ def recency_installments(ins: DataFrame) -> DataFrame:
     installments, five period fractions, four trends, newest-loan statistics."""
     p = _with_lateness(ins)
     name = "{col}_grouped_by_SK_ID_CURR_with_{stat}"
+    shaped = [c for c, stats in PERIOD_SPECS if "median" in stats]
     everything = p.groupBy("SK_ID_CURR").agg(
         *recipe_columns({c: ["mean", "min", "max", "sum", "var"] for c in RECIPE_COLUMNS}, name),
-        *period_columns(PERIOD_SPECS, {"all_installment_": None}))
+        *period_columns(PERIOD_SPECS, {"all_installment_": None}, skip=ORDER_STATS, limit_all=True),
+        *[(F.count(c) == F.count(F.lit(1))).alias(f"_complete_{c}") for c in shaped])
+    # whole-history medians and IQRs per applicant come from the distributed
+    # exact quantiles, so a very heavy applicant is never held in one task
+    for c in shaped:
+        q = exact_quantiles(p, ["SK_ID_CURR"], c, [0.25, 0.5, 0.75], out=f"_{c}_q{{i}}")
+        everything = everything.join(q, "SK_ID_CURR", "left").select(
+            *[x for x in everything.columns],
+            F.col(f"_{c}_q1").alias(f"all_installment_{c}_median"),
+            F.when(F.col(f"_complete_{c}"), F.col(f"_{c}_q2") - F.col(f"_{c}_q0")).alias(f"all_installment_{c}_iqr"))
+    everything = everything.drop(*[f"_complete_{c}" for c in shaped])
     ranked = rank_newest(p, "SK_ID_CURR", newest_first(), k_max=max(TREND_PERIODS + AGG_PERIODS))
     recent = ranked.groupBy("SK_ID_CURR").agg(
         *period_columns(PERIOD_SPECS, {f"last_{k}_": k for k in AGG_PERIODS}),
