@@ -91,8 +91,7 @@ def period_columns(specs: list[tuple[str, list[str]]], periods: dict[str, int |
                    limit_all: bool = False) -> list:
     """Statistics over the newest k rows for each named period (``None``
     means all rows), from one ranked frame; statistics in ``skip`` are left
-    out of limited periods (see :func:`array_period_stat`), and of every
-    period with ``limit_all``."""
+    out of limited periods, and of every period with ``limit_all``."""
     from ..functions.stats import stat as _stat
     out = []
     for period, k in periods.items():
@@ -112,36 +111,3 @@ def latest_group_rows(df: DataFrame, ranked: DataFrame, key: str, sub: str) -> D
     newest = ranked.where(F.col("rn") == 1).select(key, sub).distinct()
     return df.join(newest, on=[key, sub], how="inner")
 
-
-ARRAY_STATS = ("median", "iqr")
-
-
-def recent_values(col: str, k_max: int, rn: str = "rn") -> Column:
-    """Aggregate: the (rn, value) pairs of the newest ``k_max`` rows, a bounded
-    array per key for exact order statistics of the newest-k periods."""
-    pair = F.struct(F.col(rn).alias("rn"), F.col(col).cast("double").alias("v"))
-    return F.collect_list(F.when(F.col(rn) <= k_max, pair)).alias(f"_recent_{col}")
-
-
-def _array_quantile(sorted_vals: Column, p: float) -> Column:
-    n = F.size(sorted_vals)
-    pos = F.lit(p) * (n - 1)
-    lo = F.floor(pos).cast("int")
-    hi = F.ceil(pos).cast("int")
-    v_lo = F.element_at(sorted_vals, lo + 1)
-    v_hi = F.element_at(sorted_vals, hi + 1)
-    return v_lo + (pos - lo) * (v_hi - v_lo)
-
-
-def array_period_stat(col: str, k: int, s: str) -> Column:
-    """Exact median (nulls skipped) or IQR (null if any value is null) of the
-    newest k values, from the array built by :func:`recent_values`."""
-    vals = F.transform(F.filter(F.col(f"_recent_{col}"), lambda x: x["rn"] <= k), lambda x: x["v"])
-    clean = F.array_sort(F.filter(vals, lambda x: x.isNotNull()))
-    n = F.size(clean)
-    if s == "median":
-        return F.when(n > 0, _array_quantile(clean, 0.5))
-    if s == "iqr":
-        has_null = F.exists(vals, lambda x: x.isNull())
-        return F.when((n > 0) & ~has_null, _array_quantile(clean, 0.75) - _array_quantile(clean, 0.25))
-    raise ValueError(s)
