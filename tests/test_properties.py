@@ -200,3 +200,17 @@ def test_hot_key_paths_match_plain_paths(spark, sf_dir):
     assert len(m) == len(x) == len(y)
     for c in comb:
         assert np.allclose(m[c], m[c + "_p"], rtol=1e-12, atol=1e-9)
+
+
+@pytest.mark.slow
+def test_stream_scores_equal_batch_scores(spark, sf_dir):
+    from riskloom.streaming import jobs
+
+    batch = training.kfold_train_and_score(spark, sf_dir).toPandas()
+    streamed = jobs.application_scoring_stream(spark, sf_dir).toPandas()
+    test = pd.read_parquet(f"{sf_dir}/application_test.parquet")
+    assert len(streamed) == len(test) and streamed["SK_ID_CURR"].is_unique
+    m = streamed.merge(batch, on="SK_ID_CURR")
+    assert len(m) == len(test)
+    assert (m["score"] - m["test_score"]).abs().max() <= 1e-9
+    assert m["score"].between(0, 1).all()
