@@ -58,3 +58,29 @@ def row_null_count(cols: list[str]) -> Column:
 def row_present_count(cols: list[str]) -> Column:
     """Number of non-null cells among ``cols``."""
     return sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
+
+
+def time_decay(value: Column, age: Column, power: float = 2.0) -> Column:
+    """value / |age|^power: older events weigh less; null for age 0 or null."""
+    return F.try_divide(value.cast("double"), F.pow(F.abs(age.cast("double")), F.lit(power)))
+
+
+def band_flags(col: str, bands: dict[str, tuple], scale: float = 1.0) -> list[Column]:
+    """One 0/1 (double) flag per named band of ``col / scale``; a band is
+    (low, high, low_closed, high_closed) with None for an open end, so bands
+    may overlap."""
+    x = F.col(col) / F.lit(scale)
+    out = []
+    for name, (low, high, low_closed, high_closed) in bands.items():
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & ((x >= low) if low_closed else (x > low))
+        if high is not None:
+            cond = cond & ((x <= high) if high_closed else (x < high))
+        out.append(F.coalesce(cond, F.lit(False)).cast("double").alias(name))
+    return out
+
+
+def rule_flags(rules: dict[str, Column]) -> list[Column]:
+    """0/1 (int) flags from predicates; a predicate on a null value is 0."""
+    return [F.coalesce(pred, F.lit(False)).cast("int").alias(name) for name, pred in rules.items()]
