@@ -219,11 +219,11 @@ def test_stream_scores_equal_batch_scores(spark, sf_dir):
 def test_rowwise_band_and_decay(spark):
     from riskloom.operators.rowwise import band_flags, rule_flags, time_decay
     # made-up day offsets and values for the test
-    df = spark.createDataFrame([(-7300, 4.0), (-18250, None), (0, 1.0)], "d int, v double")
+    df = spark.createDataFrame([(-7500, 4.0), (-18250, None), (0, 1.0)], "d int, v double")
     out = df.select(*band_flags("d", {"b20_25": (20, 25, False, True), "a50": (50, None, True, False)}, scale=-365.0),
                     time_decay(F.col("v"), F.col("d")).alias("td"),
                     *rule_flags({"old": F.col("d") < -10000, "has_v": F.col("v") > 0})).collect()
     assert [r["b20_25"] for r in out] == [1.0, 0.0, 0.0]
     assert [r["a50"] for r in out] == [0.0, 1.0, 0.0]
-    assert abs(out[0]["td"] - 4.0 / 7300 ** 2) < 1e-18 and out[1]["td"] is None and out[2]["td"] is None
+    assert abs(out[0]["td"] - 4.0 / 7500 ** 2) < 1e-18 and out[1]["td"] is None and out[2]["td"] is None
     assert [r["old"] for r in out] == [0, 1, 0] and [r["has_v"] for r in out] == [1, 0, 1]
