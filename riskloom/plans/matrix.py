@@ -128,3 +128,15 @@ def augmented_feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = base.join(extra, "SK_ID_CURR", "left")
     logged, _ = auto_log(joined)
     return logged
+
+
+def feature_matrix_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The second-generation matrix: peer residuals and row features with the
+    table-prefixed recency blocks, stored like the first generation."""
+    return feature_matrix_assembly(spark, source_dir, "recency")
+
+
+def feature_matrix_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The matrix without hand-made applicant features, as input to
+    correlation studies and imputation experiments."""
+    return feature_matrix_assembly(spark, source_dir, "raw")
