@@ -250,10 +250,10 @@ def classic_application(apps: DataFrame, nan_as_category: bool = False) -> DataF
     # squared deviations: missing cells take that column's median
     meds = column_medians(feats, [f"{e}_VAR" for e in EXT])
     feats = feats.withColumns({k: F.coalesce(c(k), F.lit(v)) for k, v in meds.items() if v is not None})
-    org = peer_stats(feats.select("SK_ID_CURR", "ORGANIZATION_TYPE", "AMT_INCOME_TOTAL"),
-                     [(["ORGANIZATION_TYPE"], [("AMT_INCOME_TOTAL", "median")])],
-                     name=lambda col, keys, s: "NEW_INC_BY_ORG").select("SK_ID_CURR", "NEW_INC_BY_ORG")
-    feats = feats.join(org, "SK_ID_CURR", "left")
+    # organisation median income, attached by organisation type (a broadcast
+    # of one row per organisation, no join on the applicant key)
+    feats = peer_stats(feats, [(["ORGANIZATION_TYPE"], [("AMT_INCOME_TOTAL", "median")])],
+                       name=lambda col, keys, s: "NEW_INC_BY_ORG")
     feats = peer_stats(feats, CLASSIC_PEERS, name=classic_peer_name).transform(stored)
     feats = factorize(feats, ["CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY"], order="SK_ID_CURR")
     cats = string_columns(feats)
