@@ -173,7 +173,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     ``percent`` * union are linked; ``component_id`` is the smallest id reachable
     over links, ``kept`` whether that is the document's own.
 
-    A null or empty text, or one without words, is linked with nothing.  Rows
+    ``id_col`` may be of any ordered type.  A null or empty text, or one without
+    words, is linked with nothing.  Rows
     that repeat an id are judged by their own texts.  A null id is never the
     smallest, and its row is kept only if its component has no other id.
     """
@@ -195,12 +196,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         met.select(*keys, "class", "signature").repartition(*keys).sortWithinPartitions(*keys)
         .mapInArrow(_alike(percent / 100), link), "a", "b").toDF("class", "family")
 
-    members = classes.select("class", "no_id", "doc_id", "text_hash", "n_shingles").join(families, "class")
+    members = classes.select("class", "doc_id", "text_hash", "n_shingles").join(families, "class")
     blocks = members.groupBy("family").agg(F.ceil(F.greatest(
         F.sum("n_shingles") / FAMILY_SHINGLES, F.count(F.lit(1)) / FAMILY_BLOCK)).alias("blocks"))
-    who = [F.coalesce("doc_id", F.lit(0).cast(id_type)).alias("own_id"), F.col("doc_id").isNull().alias("no_id"), "text_hash"]
-    found = (texts.select(*who, "text")
-             .join(members.join(blocks, "family").select(*who, "class", "family", "blocks"), ["own_id", "no_id", "text_hash"]))
+    wanted = members.join(blocks, "family").select("class", "family", "blocks", F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash"))
+    found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash")))
     keys = ["family", "block_a", "block_b"]
     linked = connected_components(
         block_pairs(found, "class", "blocks").select(*keys, "class", "text").repartition(*keys).sortWithinPartitions(*keys)

@@ -40,11 +40,13 @@ class Pieces:
     def __init__(self, pieces: list[str], scores: list[float], special: set[int], bytes_at: dict[int, int], merging: bool):
         self.pieces, self.scores, self.merging = pieces, scores, merging
         self.ids = {p: i for i, p in enumerate(pieces) if i not in special}
-        self.bytes_at, self.byte_of = bytes_at, {i: b for b, i in bytes_at.items()}
-        self.special = special - self.byte_of.keys()
+        self.bytes_at = bytes_at
+        self.plain = [b"" if i in special else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        for byte, i in bytes_at.items():
+            self.plain[i] = bytes([byte])
         self.single = {p for p in self.ids if len(p) == 1}
         self.words: dict[str, bytes] = {}
-        self.junctions: dict[tuple[str, str], bool] = {}
+        self.junctions: dict[int, bool] = {}
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             if not merging or self.merged(piece) == [piece]:
@@ -65,7 +67,7 @@ class Pieces:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether merging leaves these two pieces side by side."""
-        pair = (left, right)
+        pair = left << 32 | right
         if pair not in self.junctions:
             if len(self.junctions) >= JUNCTIONS_KEPT:
                 self.junctions.clear()
@@ -118,8 +120,7 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``: control pieces vanish, and so does the first space."""
-        out = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].replace(SPACE, " ").encode()
-                       for i in np.asarray(ids).tolist() if i not in self.special)
+        out = b"".join(map(self.plain.__getitem__, np.asarray(ids).tolist()))
         return out.removeprefix(b" ").decode("utf-8", "replace")
 
 

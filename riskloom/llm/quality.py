@@ -65,7 +65,9 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         F.when(F.col("n_words") < WINDOW, F.array().cast("array<bigint>")).otherwise(F.transform(
             F.sequence(F.lit(0), F.greatest(F.col("n_words").cast("int") - WINDOW, F.lit(0))),
             lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)]))).alias("windows"))
-    counted = measured.withColumn("n_repeat_words", _repeat_words("windows").cast("long")).drop("windows")
+    counts = [F.col(c) for c in measured.columns if c not in ("doc_id", "windows")] + [_repeat_words("windows").cast("long").alias("n_repeat_words")]
+    # a filter on a measurement cannot move below a generator, where it would measure all over again
+    counted = measured.select("doc_id", F.inline(F.array(F.struct(*counts))))
     failures = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, rule in enumerate(RULES.values())]
     return counted.withColumn("failures", sum(failures, F.lit(0)).cast("long"))
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from .licenses import scan_licenses
 from .mixing import plan_mix
+from .personal_data import KINDS, find_personal_data, tagger_for
+from .pieces import decode_pieces, encode_pieces
 from .near_duplicates import near_duplicates as link_near_duplicates
 from .quality import RULES, ledger, passes
 from .token_counts import count_tokens
@@ -49,7 +51,7 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents' token ids to seekable files and check what they hold."""
     # a URI: executors may write to any store that the shared folder lies in
     folder = unique_dir(spark, "token_files")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}"
+    folder = folder if ":" in folder else f"file://{os.path.abspath(folder)}"
     files = write_frames(_table(spark, source_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"), END_ID)
     return read_frames(files, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
@@ -91,3 +93,30 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 best inner products of every twentieth vector."""
     return top_k(_table(spark, source_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode all documents to SentencePiece ids, and decode them again.
+
+    ``restored`` tells whether a document came back as it was.  A text that itself
+    holds the vocabulary's space mark gets a space there, and a null one is empty."""
+    docs, model = _table(spark, source_dir, "documents"), _tokenizer("piece_bpe_32k.model")
+    # the text travels with its id, so that no join has to bring it back
+    encoded = encode_pieces(docs.select(F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash")).alias("doc"), "text"), model, id_col="doc")
+    whole = encoded.select(F.struct("doc_id", "ids").alias("doc_id"), "ids")
+    return decode_pieces(whole, model).select(
+        "doc_id.doc_id.doc_id", F.size("doc_id.ids").cast("long").alias("n_pieces"), "doc_id.ids",
+        (F.xxhash64("text") == F.col("doc_id.doc_id.hash")).alias("restored"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and positions."""
+    docs = _table(spark, source_dir, "documents")
+    found = find_personal_data(docs, tagger_for(docs))
+    base = F.filter("spans", lambda s: s["by_pattern"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.array_remove(F.transform(base, lambda s: s["kind"] == kind), False)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
