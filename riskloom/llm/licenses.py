@@ -57,9 +57,11 @@ RULES = {
 # The first licence replaces the second where both hold.
 STRONGER = [("BSD-3-Clause", "BSD-2-Clause")]
 
-# A sentence ends at a mark before white space, at an empty line, or at a line
-# break before a capitalised word; other line breaks only wrap it.
-_ENDS = r"[.!?:;]+(?=\s|$)|\n\s*\n|\n(?=[^\p{L}\n]*\p{Lu}\p{Ll})"
+# A sentence ends at a mark before white space, at an empty line, after a colon at
+# a line's end, or before a line that begins like a known sentence; other line
+# breaks only wrap it.
+_FIRST_WORDS = "|".join(sorted({s.split()[0] for s in SENTENCES.values()}))
+_ENDS = rf"[.!?]+(?=\s|$)|:?\s*\n\s*\n|:\s*\n|\n(?=\W*(?:{_FIRST_WORDS.title()})\b)"
 
 
 def normalised(sentence: Column) -> Column:
@@ -78,11 +80,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     order, each once for each time it occurs, and the sorted licences whose
     rules hold.  Both are empty for null, empty and other texts."""
     longest, shortest = max(map(len, SENTENCES.values())), min(map(len, SENTENCES.values()))
-    firsts = "|".join(sorted({s.split()[0] for s in SENTENCES.values()}))
     names = F.create_map(*[F.lit(x) for sentence, name in ((v, k) for k, v in SENTENCES.items()) for x in (sentence, name)])
     # only sentences that begin like a known one and are as long need normalising
     parts = F.filter(F.split("text", _ENDS), lambda s: (F.length(s) >= shortest) & (F.length(s) <= 4 * longest)
-                     & s.rlike(rf"(?i)^[^a-z0-9]*(?:{firsts})\b"))
+                     & s.rlike(rf"(?i)^[^a-z0-9]*(?:{_FIRST_WORDS})\b"))
     known = F.filter(F.transform(parts, lambda s: F.try_element_at(names, normalised(s))), lambda name: name.isNotNull())
     found = texts_of(docs, id_col, text_col).select("doc_id", known.alias("sentences"))
     held = [F.when(F.expr("size(sentences) > 0") & _any([_in_order(F.col("sentences"), r) for r in forms]), F.lit(name))
