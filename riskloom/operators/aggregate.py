@@ -58,16 +58,6 @@ def share_columns(col: str, values: list[str], name: str = "{col}_{value}_MEAN",
     return out
 
 
-def distinct_values(df: DataFrame, col: str, limit: int = 10_000) -> list[str]:
-    """The distinct non-null values of a category column, sorted; refuses a
-    column with more than ``limit`` values (a vocabulary must stay small)."""
-    vals = (df.select(col).where(F.col(col).isNotNull()).distinct()
-            .orderBy(col).limit(limit + 1).collect())
-    if len(vals) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values")
-    return [r[0] for r in vals]
-
-
 def to_long(df: DataFrame, keys: list[str], features: list[str] | None = None,
             name_col: str = "feature", value_col: str = "value") -> DataFrame:
     """Wide feature block to long rows (key..., feature, value); every pair is
@@ -77,5 +67,5 @@ def to_long(df: DataFrame, keys: list[str], features: list[str] | None = None,
     return wide.unpivot(keys, features, name_col, value_col)
 
 
-__all__ = ["recipe_columns", "recipe_agg", "segment_columns", "share_columns", "distinct_values",
+__all__ = ["recipe_columns", "recipe_agg", "segment_columns", "share_columns", 
            "to_long", "slice_size"]

@@ -14,6 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .joins import bounded_broadcast
 
 VOCABULARY_LIMIT = 10_000
@@ -80,13 +81,14 @@ def one_hot_names(col: str, values: list[str], null_indicator: bool) -> list[tup
 
 
 def fit_one_hot(df: DataFrame, cols: list[str], limit: int = VOCABULARY_LIMIT) -> dict[str, list[str]]:
-    """Distinct values per column (sorted), from one distributed pass."""
-    vals = long_values(df, cols).where(F.col("value").isNotNull()).distinct()
-    rows = vals.limit(limit * max(1, len(cols)) + 1).collect()
-    if len(rows) > limit * max(1, len(cols)):
-        raise ValueError("vocabulary too large for one-hot encoding")
+    """Distinct values per column (sorted), from one distributed pass.  A column
+    with more than ``limit`` values would give as many columns and is refused."""
+    vals = long_values(df, cols).where(F.col("value").isNotNull()).distinct().transform(stored)
+    wide = [r["column_name"] for r in vals.groupBy("column_name").count().where(F.col("count") > limit).collect()]
+    if wide:
+        raise ValueError(f"more than {limit} values to one-hot encode in {sorted(wide)}")
     vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
+    for r in vals.collect():
         vocab[r["column_name"]].append(r["value"])
     return {c: sorted(v) for c, v in vocab.items()}
 

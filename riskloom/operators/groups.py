@@ -1,12 +1,10 @@
-"""User functions over all rows of a key (``applyInPandas``).
+"""User functions over the rows of a key (``applyInPandas``).
 
-A plain grouped map gathers every row of a key into one task.  When the
-user's features combine from parts (sums, counts, minima, maxima), pass
-``combine``: the rows of keys with more than ``hot_rows`` rows are then
-split into hash slices of about ``hot_rows / 4`` rows, the function runs
-on each slice, and the
-partial rows are merged per key with a native aggregate, so a key with a
-third of all rows still spreads over tasks.
+A plain grouped map gathers every row of a key into one task.  When the user's
+features combine from parts (sums, minima, maxima), pass ``combine``: the
+function then always works on hash slices of a key's rows, each of about
+``slice_rows`` rows at most, and the partial rows are merged per key with a
+native aggregate.
 """
 
 from __future__ import annotations
@@ -16,17 +14,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .history import HOT_ROWS, hot_key_counts, slice_of
-
 COMBINERS = {"sum": F.sum, "max": F.max, "min": F.min}
+SLICE_ROWS = 250_000
 
 
 def group_apply(df: DataFrame, key: str, func: Callable, schema: str,
-                combine: dict[str, str] | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
+                combine: dict[str, str] | None = None, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One feature row per key from ``func`` (pandas frame in, frame out)."""
     if not combine:
         return df.groupBy(key).applyInPandas(func, schema)
-    counts = hot_key_counts(df, key, hot_rows)
-    salted = df.withColumn("_chunk", slice_of(key, counts, hot_rows // 4, df.columns) if counts else F.lit(0))
-    parts = salted.groupBy(key, "_chunk").applyInPandas(lambda pdf: func(pdf.drop(columns=["_chunk"])), schema)
+    slices = df.groupBy(F.col(key).alias("_key")).agg(F.ceil(F.count(F.lit(1)) / slice_rows).alias("_slices"))
+    sliced = (df.join(slices, F.col(key).eqNullSafe(F.col("_key")))
+              .withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.col("_slices"))).drop("_key", "_slices"))
+    parts = sliced.groupBy(key, "_slice").applyInPandas(lambda pdf: func(pdf.drop(columns=["_slice"])), schema)
     return parts.groupBy(key).agg(*[COMBINERS[how](c).alias(c) for c, how in combine.items()])

@@ -4,14 +4,9 @@ The entity's rows are ranked newest first (``rn`` = 1 is the newest) under a
 total order.  Statistics over the newest k rows are then conditional
 aggregates on ``rn <= k``, so all periods share one ranking.
 
-Skew.  A window puts all rows of a key into one task, which fails when one
-key holds a large share of the table.  :func:`rank_newest` only ever needs
-the newest ``k_max`` rows of a key, so it first finds the few keys with more
-than ``hot_rows`` rows (one partial aggregate) and, for those keys only,
-keeps each hash slice's newest ``k_max`` rows before the final ranking; a
-hot key gets about one slice per ``hot_rows`` rows.
-The newest ``k_max`` rows of a key are always among the union of its slices'
-newest ``k_max`` rows, so the result is exact.
+Skew.  Spark keeps only each key's first ``k_max`` rows of a partition before
+it brings the key's rows together, so a key with a large share of the table
+sends few rows to its task.
 """
 
 from __future__ import annotations
@@ -19,52 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
 
-
-def hot_key_counts(df: DataFrame, key: str, hot_rows: int = HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> dict:
-    """Keys with more than ``hot_rows`` rows and their row counts (at most
-    ``max_keys`` keys, the heaviest first), from one partial aggregate."""
-    rows = (df.groupBy(key).count().where(F.col("count") > hot_rows)
-            .orderBy(F.col("count").desc()).limit(max_keys).collect())
-    return {r[0]: int(r["count"]) for r in rows}
-
-
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> list:
-    return list(hot_key_counts(df, key, hot_rows, max_keys))
-
-
-def slice_of(key: str, counts: dict, hot_rows: int, cols: list[str]) -> Column:
-    """A hash slice per row of a hot key, with about ``hot_rows`` rows per
-    slice (so a key holding a third of the table gets proportionally many
-    slices); 0 for every other key."""
-    pairs = []
-    for k, n in counts.items():
-        pairs += [F.lit(k), F.lit(max(1, -(-n // hot_rows)))]
-    buckets = F.element_at(F.create_map(*pairs), F.col(key))
-    return F.when(buckets.isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), buckets)).otherwise(F.lit(0))
-
-
-def rank_newest(df: DataFrame, key: str, order: list[Column], k_max: int | None,
-                hot_rows: int = HOT_ROWS, salt_cols: list[str] | None = None) -> DataFrame:
+def rank_newest(df: DataFrame, key: str, order: list[Column], k_max: int | None) -> DataFrame:
     """Rows of ``df`` with ``rn`` (1 = first under ``order``) per ``key``;
     only rows with ``rn <= k_max`` are returned when ``k_max`` is given.
 
     ``order`` must make the order total, or rows that tie must be identical.
+    Rows with a null key form a group of their own.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    if k_max is None:
-        return df.withColumn("rn", F.row_number().over(w))
-    counts = hot_key_counts(df, key, hot_rows)
-    if counts:
-        salted = df.withColumn("_salt", slice_of(key, counts, hot_rows, salt_cols or df.columns))
-        is_hot = F.col(key).isin(list(counts))
-        ws = Window.partitionBy(key, "_salt").orderBy(*order)
-        hot_part = (salted.where(is_hot).withColumn("_rs", F.row_number().over(ws))
-                    .where(F.col("_rs") <= k_max).drop("_rs", "_salt"))
-        df = df.where(~is_hot).unionByName(hot_part)
-    return df.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k_max)
+    ranked = df.withColumn("rn", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked if k_max is None else ranked.where(F.col("rn") <= k_max)
 
 
 def slope_column(y: Column | str, rn: Column | str, k: int) -> Column:

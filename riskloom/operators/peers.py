@@ -11,7 +11,7 @@ so their peer values are null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import stat
@@ -58,15 +58,27 @@ def peer_stats(df: DataFrame, specs: list[PeerSpec], name=peer_name) -> DataFram
             sub = table.where(F.col("_gid") == _gid(all_keys, keys)).select(
                 *keys, *[F.col(f"_{c}__{s}").alias(name(c, keys, s)) for c, s in wanted])
             out = out.join(sub, on=keys, how="left")
-    for keys_t, items in merged.items():
-        keys = list(keys_t)
-        for c, s in items:
-            if s == "median":
-                med = exact_quantiles(df, keys, c, [0.5], out=name(c, keys, s))
-                out = out.join(bounded_broadcast(med), on=keys, how="left")
+    medians = [(list(keys), c) for keys, items in merged.items() for c, s in items if s == "median"]
+    if medians:
+        # all medians in one pass: a row for each (median, member)
+        members = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("_i"), _key_text(keys).alias("_key"), F.col(c).cast("double").alias("_x"))
+            for i, (keys, c) in enumerate(medians)])).alias("_m")).select("_m.*")
+        table = bounded_broadcast(exact_quantiles(members, ["_i", "_key"], "_x", [0.5], out="_median"))
+        for i, (keys, c) in enumerate(medians):
+            sub = table.where(F.col("_i") == i).select("_key", F.col("_median").alias(name(c, keys, "median")))
+            out = out.withColumn("_key", _key_text(keys)).join(sub, "_key", "left").drop("_key")
     return out
 
 
+def _key_text(keys: list[str]) -> Column:
+    """The keys' values as one text; null if one of them is."""
+    some = F.lit(True)
+    for k in keys:
+        some = some & F.col(k).isNotNull()
+    return F.when(some, F.to_json(F.struct(*[F.col(k).cast("string") for k in keys])))
+
+
 def peer_residuals(df: DataFrame, specs: list[PeerSpec], name=peer_name,
                    keep_stats: bool = False) -> DataFrame:
     """Member minus peer statistic (``<name>_diff``) and its absolute value

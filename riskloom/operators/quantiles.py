@@ -1,83 +1,40 @@
-"""Exact and approximate quantiles per group, without buffering a group.
+"""Exact quantiles per group, without buffering a group.
 
 ``exact_quantiles`` finds the order statistics a quantile needs (ranks
-floor and ceil of q·(n-1), interpolated linearly, so the median of an even
-count is the mean of the two middle values) in three distributed passes:
-
-1. per group, the row count and an approximate bracket around each target
-   rank (``percentile_approx``; its rank error is at most n / accuracy);
-2. per group, the number of values below the bracket;
-3. the few values inside the bracket are ranked exactly.
-
-Groups of at most ``accuracy`` rows skip the bracket and are ranked whole.
-
-Only the bracket's values (about 4·n/accuracy per group) are ever sorted in
-one task, so a group holding a third of the table still splits across tasks.
+floor and ceil of q * (n - 1), interpolated linearly, so the median of an even
+count is the mean of the two middle values): equal values are counted first,
+running totals of the counts place each distinct value, and the values that
+cover the wanted ranks are picked.  The totals run over range partitions, so
+neither a large group nor an often repeated value meets in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import bounded_broadcast
+from .joins import join_on_keys
+from .ranking import prefix_sums
 
-ACCURACY = 100_000
 
-
-def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float],
-                    accuracy: int = ACCURACY, out: str = "q_{i}") -> DataFrame:
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: list[float], out: str = "q_{i}") -> DataFrame:
     """One row per group (groups with at least one non-null value) with the
     exact quantile ``out.format(i=index)`` for each q in ``qs``.  Null group
     keys form no group."""
-    margin = 3.0 / accuracy
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    for g in groups:
-        vals = vals.where(F.col(g).isNotNull())
-    largest = vals.groupBy(*groups).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= accuracy:
-        # every group is small: Spark's exact percentile holds at most
-        # ``accuracy`` values per group, so one aggregate is enough
-        return vals.groupBy(*groups).agg(*[F.percentile("_v", float(q)).alias(out.format(i=i))
-                                           for i, q in enumerate(qs)])
-    fracs = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-margin, margin)})
-    sketch = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", fracs, accuracy).alias("_bounds"),
-        F.min("_v").alias("_vmin"), F.max("_v").alias("_vmax"))
-    # target order statistics (0-based ranks) and their brackets
-    targets = []
+    counts = (df.select(*groups, F.col(value).cast("double").alias("_v")).dropna()
+              .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    placed = prefix_sums(counts, groups, ["_v"], ["_n"])
+    placed = join_on_keys(placed, placed.groupBy(*groups).agg(F.sum("_n").alias("_total")), groups)
+
+    def at(rank):
+        return F.max(F.when((F.col("_n_before") <= rank) & (rank < F.col("_n_before") + F.col("_n")), F.col("_v")))
+
+    picked = []
     for i, q in enumerate(qs):
-        lo_idx, hi_idx = fracs.index(min(1.0, max(0.0, q - margin))), fracs.index(min(1.0, max(0.0, q + margin)))
-        pos = F.lit(q) * (F.col("_n") - 1)
-        for which, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            targets.append(sketch.select(
-                *groups, F.lit(i).alias("_qi"), F.lit(which).alias("_which"),
-                rank.cast("long").alias("_rank"), (pos - F.floor(pos)).alias("_frac"),
-                F.when((F.lit(q - margin) <= 0) | (F.col("_n") <= accuracy), F.col("_vmin")).otherwise(F.col("_bounds")[lo_idx]).alias("_a"),
-                F.when((F.lit(q + margin) >= 1) | (F.col("_n") <= accuracy), F.col("_vmax")).otherwise(F.col("_bounds")[hi_idx]).alias("_b")))
-    tgt = targets[0]
-    for t in targets[1:]:
-        tgt = tgt.unionByName(t)
-    tgt = bounded_broadcast(tgt)
-    joined = vals.join(tgt, on=groups)
-    below = joined.groupBy(*groups, "_qi", "_which").agg(
-        F.count(F.when(F.col("_v") < F.col("_a"), 1)).alias("_below"))
-    cand = joined.where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
-    w = Window.partitionBy(*groups, "_qi", "_which").orderBy("_v")
-    ranked = cand.withColumn("_r", F.row_number().over(w) - 1)
-    picked = (ranked.join(below, on=[*groups, "_qi", "_which"])
-              .where(F.col("_r") + F.col("_below") == F.col("_rank"))
-              .select(*groups, "_qi", "_which", "_v", "_frac"))
-    lo = picked.where(F.col("_which") == "lo").select(*groups, "_qi", F.col("_v").alias("_lo"), "_frac")
-    hi = picked.where(F.col("_which") == "hi").select(*groups, "_qi", F.col("_v").alias("_hi"))
-    both = lo.join(hi, on=[*groups, "_qi"]).select(
-        *groups, "_qi", (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("_q"))
-    if groups:
-        wide = both.groupBy(*groups).pivot("_qi", list(range(len(qs)))).agg(F.first("_q"))
-    else:
-        wide = both.groupBy().pivot("_qi", list(range(len(qs)))).agg(F.first("_q"))
-    return wide.select(*groups, *[F.col(str(i)).alias(out.format(i=i)) for i in range(len(qs))])
+        place = F.lit(float(q)) * (F.col("_total") - 1)
+        picked += [at(F.floor(place)).alias(f"_lo{i}"), at(F.ceil(place)).alias(f"_hi{i}"), F.max(place - F.floor(place)).alias(f"_part{i}")]
+    return placed.groupBy(*groups).agg(*picked).select(
+        *groups, *[(F.col(f"_lo{i}") + F.col(f"_part{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(out.format(i=i)) for i in range(len(qs))])
 
 
 def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "median") -> DataFrame:

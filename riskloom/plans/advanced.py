@@ -19,16 +19,19 @@ from ..operators.model import FAST, assemble_features, cross_validate
 from ..sources.tables import applications, read_table
 from .application import BUILDING, EXT, SCORE_AND_BUILDING, feature_store
 from .imputation import standardize
-from .matrix import stored_matrix
+from .matrix import _stored_name, stored_matrix
 from .training import _features, _folds
 from ..session import stored
 
 PREDICTORS = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "DAYS_BIRTH", "REGION_POPULATION_RELATIVE"]
 
 
-def _unscale(df: DataFrame, fitted: dict) -> DataFrame:
-    return df.select(*[(F.col(c) * F.lit(fitted[c][1]) + F.lit(fitted[c][0])).alias(c) if c in fitted else F.col(c)
-                       for c in df.columns])
+def _unscale(df: DataFrame, fitted: dict, given: DataFrame) -> DataFrame:
+    """Filled cells on the original scale; cells that ``given`` holds stay as they are."""
+    filled = df.select(F.col("SK_ID_CURR").alias("_id"), *[
+        (F.col(c) * F.lit(fitted[c][1] or 0.0) + F.lit(fitted[c][0])).alias(f"_{c}") for c in fitted])
+    return given.join(filled, F.col("SK_ID_CURR") == F.col("_id")).select(
+        *[F.coalesce(F.col(c).cast("double"), F.col(f"_{c}"), F.lit(fitted[c][0])).alias(c) if c in fitted else F.col(c) for c in given.columns])
 
 
 def knn_impute(spark: SparkSession, source_dir: str, k: int = 65, block_rows: int = 2000) -> DataFrame:
@@ -37,7 +40,7 @@ def knn_impute(spark: SparkSession, source_dir: str, k: int = 65, block_rows: in
     apps = applications(spark, source_dir).select("SK_ID_CURR", *SCORE_AND_BUILDING)
     scaled, fitted = standardize(apps, SCORE_AND_BUILDING)
     filled = impute.knn_impute(scaled, "SK_ID_CURR", SCORE_AND_BUILDING, k=k, block_rows=block_rows)
-    return _unscale(filled, fitted)
+    return _unscale(filled, fitted, apps)
 
 
 def chained_impute(spark: SparkSession, source_dir: str, rounds: int = 5) -> DataFrame:
@@ -84,7 +87,7 @@ def subset_impute(spark: SparkSession, source_dir: str, groups: list[list[str]]
     patch = apps.select("SK_ID_CURR")
     for cols in groups:
         scaled, fitted = standardize(apps.select("SK_ID_CURR", *cols), cols)
-        filled = _unscale(impute.chained_impute(scaled, "SK_ID_CURR", cols, rounds=rounds), fitted)
+        filled = _unscale(impute.chained_impute(scaled, "SK_ID_CURR", cols, rounds=rounds), fitted, apps.select("SK_ID_CURR", *cols))
         patch = patch.join(filled, "SK_ID_CURR")
     return overlay_columns(apps, patch, "SK_ID_CURR")
 
@@ -139,11 +142,11 @@ def compare_feature_sets(spark: SparkSession, source_dir: str, compare_values: b
     values differ at four decimals (missing counted as 0)."""
     a = stored_matrix(spark, source_dir, "classic")
     b = stored_matrix(spark, source_dir, "recency")
-    na = {normalised_name(c, MATRIX_PREFIXES): c for c in a.columns if c not in ("SK_ID_CURR", "TARGET")}
-    nb = {normalised_name(c, MATRIX_PREFIXES): c for c in b.columns if c not in ("SK_ID_CURR", "TARGET")}
-    rows = [(k, na.get(k), nb.get(k)) for k in sorted(set(na) | set(nb))]
-    names = spark.createDataFrame(rows, "normalised string, column_a string, column_b string")
-    matched = [(na[k], nb[k]) for k in sorted(set(na) & set(nb))]
+    columns = [[(normalised_name(c, MATRIX_PREFIXES), c) for c in m.columns if c not in ("SK_ID_CURR", "TARGET")] for m in (a, b)]
+    named = [spark.createDataFrame(rows, f"normalised string, column_{x} string") for rows, x in zip(columns, "ab", strict=True)]
+    # several columns may share a normalised name: each pair of them is a match
+    names = named[0].join(named[1], "normalised", "full_outer")
+    matched = [(x, y) for k, x in columns[0] for other, y in columns[1] if k == other]
     if not (compare_values and matched):
         return names.withColumn("differing_share", F.lit(None).cast("double"))
     joined = a.select("SK_ID_CURR", *[F.col(x).alias(f"a{i}") for i, (x, _) in enumerate(matched)]).join(
@@ -151,9 +154,9 @@ def compare_feature_sets(spark: SparkSession, source_dir: str, compare_values: b
     diff = joined.agg(*[F.avg((F.round(F.coalesce(F.col(f"a{i}"), F.lit(0.0)), 4)
                                != F.round(F.coalesce(F.col(f"b{i}"), F.lit(0.0)), 4)).cast("double")).alias(f"d{i}")
                         for i in range(len(matched))]).first()
-    shares = spark.createDataFrame([(x, float(diff[f"d{i}"])) for i, (x, _) in enumerate(matched)],
-                                   "column_a string, differing_share double")
-    return names.join(shares, "column_a", "left").select("normalised", "column_a", "column_b", "differing_share")
+    shares = spark.createDataFrame([(x, y, float(diff[f"d{i}"])) for i, (x, y) in enumerate(matched)],
+                                   "column_a string, column_b string, differing_share double")
+    return names.join(shares, ["column_a", "column_b"], "left").select("normalised", "column_a", "column_b", "differing_share")
 
 
 def autoencode_features(spark: SparkSession, source_dir: str, dims: tuple[int, ...] = (140, 70, 30),
@@ -168,6 +171,11 @@ def autoencode_features(spark: SparkSession, source_dir: str, dims: tuple[int, .
     return encode(scaled, "SK_ID_CURR", cols, params)
 
 
+def variant_name(source_dir: str, k: int | str) -> str:
+    """The stored name of this source's variant imputed from ``k`` neighbours."""
+    return f"{_stored_name(source_dir, 'classic')}_knn_k{k}"
+
+
 def knn_imputation_variant(spark: SparkSession, source_dir: str, k: int = 65, block_rows: int = 2000) -> DataFrame:
     """Pick the highly correlated columns, impute them by nearest neighbours
     in blocks on z-scores, overlay them on the stored matrix and store the
@@ -176,13 +184,16 @@ def knn_imputation_variant(spark: SparkSession, source_dir: str, k: int = 65, bl
     train = read_table(spark, source_dir, "application_train")
     corr = correlation_matrix(train, numeric_columns(train, exclude=("SK_ID_CURR", "TARGET"))).transform(stored)
     kept = [r["feature"] for r in correlated_subset(corr, correlated_pairs(corr)).where("kept").collect()]
-    cols = [c for c in kept if c in matrix.columns] or [c for c in SCORE_AND_BUILDING if c in matrix.columns]
+    cols = [c for c in kept if c in matrix.columns]
+    store, name = feature_store(spark), variant_name(source_dir, k)
+    if not cols:
+        store.save(name, matrix)
+        return store.load(name)
     scaled, fitted = standardize(matrix.select("SK_ID_CURR", *cols), cols)
-    filled = _unscale(impute.knn_impute(scaled, "SK_ID_CURR", cols, k=k, block_rows=block_rows), fitted)
+    filled = _unscale(impute.knn_impute(scaled, "SK_ID_CURR", cols, k=k, block_rows=block_rows), fitted, matrix.select("SK_ID_CURR", *cols))
     variant = overlay_columns(matrix, filled, "SK_ID_CURR")
-    store = feature_store(spark)
-    store.save(f"knn_k{k}", variant)
-    return store.load(f"knn_k{k}")
+    store.save(name, variant)
+    return store.load(name)
 
 
 def compare_variants(spark: SparkSession, source_dir: str, runs: int = 3) -> DataFrame:
@@ -192,8 +203,8 @@ def compare_variants(spark: SparkSession, source_dir: str, runs: int = 3) -> Dat
     store = feature_store(spark)
     variants = {"baseline": baseline}
     for name in store.names():
-        if re.match(r"knn_k\d+$", name):
-            variants[name] = store.load(name)
+        if re.fullmatch(re.escape(variant_name(source_dir, "")) + r"\d+", name):
+            variants[name[name.rindex("knn_k"):]] = store.load(name)
     if len(variants) == 1:
         variants["knn_k65"] = knn_imputation_variant(spark, source_dir)
     rows = []

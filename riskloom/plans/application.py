@@ -169,9 +169,8 @@ def feature_store(spark: SparkSession) -> FeatureStore:
 
 def life_stage_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Life-stage flags, saved as the feature set ``life_stage`` and read back."""
-    store = feature_store(spark)
-    store.save("life_stage", life_stage(applications(spark, source_dir)))
-    return store.load("life_stage")
+    path = feature_store(spark).save("life_stage", life_stage(applications(spark, source_dir)))
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------- peer residuals
@@ -258,7 +257,7 @@ def classic_application(apps: DataFrame, nan_as_category: bool = False) -> DataF
     feats = factorize(feats, ["CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY"], order="SK_ID_CURR")
     cats = string_columns(feats)
     encoded, _ = one_hot(feats, fit_one_hot(feats, cats), null_indicator=nan_as_category)
-    return encoded.withColumn("INCOME_PER_PERSON", ratio("AMT_INCOME_TOTAL", "CNT_FAM_MEMBERS"))
+    return encoded
 
 
 def application_features_classic(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -87,12 +87,14 @@ def recency_installments(ins: DataFrame) -> DataFrame:
         *[(F.count(c) == F.count(F.lit(1))).alias(f"_complete_{c}") for c in shaped])
     # whole-history medians and IQRs per applicant come from the distributed
     # exact quantiles, so a very heavy applicant is never held in one task
+    values = p.select("SK_ID_CURR", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_x")) for c in shaped])).alias("_s")).select("SK_ID_CURR", "_s.*")
+    quartiles = exact_quantiles(values, ["SK_ID_CURR", "_c"], "_x", [0.25, 0.5, 0.75], out="_q{i}").groupBy("SK_ID_CURR").agg(*[
+        F.max(F.when(F.col("_c") == c, F.col(f"_q{i}"))).alias(f"_{c}_q{i}") for c in shaped for i in range(3)])
+    everything = everything.join(quartiles, "SK_ID_CURR", "left")
     for c in shaped:
-        q = exact_quantiles(p, ["SK_ID_CURR"], c, [0.25, 0.5, 0.75], out=f"_{c}_q{{i}}")
-        everything = everything.join(q, "SK_ID_CURR", "left").select(
-            *[x for x in everything.columns],
-            F.col(f"_{c}_q1").alias(f"all_installment_{c}_median"),
-            F.when(F.col(f"_complete_{c}"), F.col(f"_{c}_q2") - F.col(f"_{c}_q0")).alias(f"all_installment_{c}_iqr"))
+        everything = everything.withColumn(f"all_installment_{c}_median", F.col(f"_{c}_q1")).withColumn(
+            f"all_installment_{c}_iqr", F.when(F.col(f"_complete_{c}"), F.col(f"_{c}_q2") - F.col(f"_{c}_q0"))).drop(*[f"_{c}_q{i}" for i in range(3)])
     everything = everything.drop(*[f"_complete_{c}" for c in shaped])
     ranked = rank_newest(p, "SK_ID_CURR", newest_first(), k_max=max(TREND_PERIODS + AGG_PERIODS))
     recent = ranked.groupBy("SK_ID_CURR").agg(

@@ -57,11 +57,10 @@ def blocks(spark: SparkSession, source_dir: str, generation: str) -> tuple[DataF
 
 
 def constant_columns(df: DataFrame, cols: list[str]) -> list[str]:
-    """Columns holding at most one distinct value (nulls ignored), from one
-    aggregate of min and max."""
-    row = df.agg(*[F.min(c).alias(f"mn{i}") for i, c in enumerate(cols)],
-                 *[F.max(c).alias(f"mx{i}") for i, c in enumerate(cols)]).first()
-    return [c for i, c in enumerate(cols) if row[f"mn{i}"] is None or row[f"mn{i}"] == row[f"mx{i}"]]
+    """Columns that are null throughout, or hold one value and no null."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{k}{i}") for i, c in enumerate(cols)
+                                                 for k, f in (("mn", F.min), ("mx", F.max), ("n", F.count))]).first()
+    return [c for i, c in enumerate(cols) if row[f"n{i}"] == 0 or (row[f"n{i}"] == row["n"] and row[f"mn{i}"] == row[f"mx{i}"])]
 
 
 def build_matrix(spark: SparkSession, source_dir: str, generation: str = "classic",

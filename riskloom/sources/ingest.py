@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, IntegralType
 
 from . import store
 from .schemas import DDL, KEY_COLUMN, schema_of
@@ -35,9 +36,12 @@ def typed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
         if raw.schema[f.name].dataType == f.dataType:
             casts.append(src.alias(f.name))
             continue
-        cast = F.try_cast(src, f.dataType.simpleString())
+        cast = src.try_cast(f.dataType)
+        fits = cast.isNotNull()
+        if isinstance(f.dataType, IntegralType) and isinstance(raw.schema[f.name].dataType, FractionalType):
+            fits = fits & (cast.cast("double") == src.cast("double"))  # a cast cuts fractions off
         casts.append(cast.alias(f.name))
-        checks.append(F.sum((src.isNotNull() & cast.isNull()).cast("long")).alias(f.name))
+        checks.append(F.sum((src.isNotNull() & ~fits).cast("long")).alias(f.name))
     if checks:
         bad = raw.agg(*checks).first()
         failed = {c: bad[c] for c in bad.asDict() if bad[c]}

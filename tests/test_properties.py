@@ -40,16 +40,22 @@ def test_erfinv_symmetry(spark):
     assert abs(a + b) < 1e-15 and abs(b - 0.4769362762044699) < 1e-12
 
 
-def test_exact_quantiles_small_and_bracketed(spark):
-    # made-up grouped values for the test
+def test_exact_quantiles_with_ties_and_null_keys(spark):
+    # made-up grouped values for the test: most of group a repeats one value
     rng = np.random.default_rng(1)
     vals = rng.normal(size=5000).round(3)
-    pdf = pd.DataFrame({"g": ["a"] * 2500 + ["b"] * 2500, "v": vals})
-    df = spark.createDataFrame(pdf)
-    for acc in (100_000, 100):  # the second forces the bracketed path
-        got = {r["g"]: r["m"] for r in exact_quantiles(df, ["g"], "v", [0.5], accuracy=acc, out="m").collect()}
-        for g, sub in pdf.groupby("g"):
-            assert math.isclose(got[g], float(np.median(sub["v"])), abs_tol=1e-12)
+    vals[:2000] = 0.5
+    vals[2600:2603] = np.nan
+    pdf = pd.DataFrame({"g": ["a"] * 2500 + ["b"] * 2400 + [None] * 100, "v": vals})
+    rows = [(g, None if math.isnan(v) else float(v)) for g, v in zip(pdf["g"], pdf["v"])] + [("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r["g"]: (r["m0"], r["m1"], r["m2"]) for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.99], out="m{i}").collect()}
+    assert set(got) == {"a", "b"}
+    for g in got:
+        sub = pdf[pdf["g"] == g]["v"].dropna()
+        assert np.allclose(got[g], np.quantile(sub, [0.1, 0.5, 0.99]), atol=1e-12)
+    whole = exact_quantiles(df, [], "v", [0.5], out="m").first()["m"]
+    assert math.isclose(whole, float(np.median(pdf["v"].dropna())), abs_tol=1e-12)
 
 
 def test_global_rank_and_prefix_sums(spark):
@@ -180,28 +186,28 @@ def test_kfold_scores_cover_every_applicant(spark, sf_dir):
     assert unl["fold"].isna().all() and unl["test_score"].between(0, 1).all()
 
 
-def test_hot_key_paths_match_plain_paths(spark, sf_dir):
-    """Forcing every applicant onto the heavy-key path (tiny threshold) gives
-    the same newest-k ranking and the same combined user features."""
+def test_sliced_keys_give_the_same_features(spark, sf_dir):
     from riskloom.operators.groups import group_apply
-    from riskloom.operators.history import rank_newest
-    from riskloom.plans.installments import newest_first
     from riskloom.plans.store_jobs import PAYMENT_SCHEMA, payment_behaviour
     from riskloom.sources.tables import read_table
 
     ins = read_table(spark, sf_dir, "installments_payments")
-    hot = rank_newest(ins, "SK_ID_CURR", newest_first(), k_max=10, hot_rows=100)
-    plain = rank_newest(ins, "SK_ID_CURR", newest_first(), k_max=10, hot_rows=10 ** 9)
-    assert hot.exceptAll(plain).count() == 0 and plain.exceptAll(hot).count() == 0
     comb = {"n_payments": "sum", "n_late": "sum", "late_days_sum": "sum", "late_days_max": "max", "short_sum": "sum"}
-    x = group_apply(ins, "SK_ID_CURR", payment_behaviour, PAYMENT_SCHEMA, combine=comb, hot_rows=100).toPandas()
-    y = group_apply(ins, "SK_ID_CURR", payment_behaviour, PAYMENT_SCHEMA, combine=comb, hot_rows=10 ** 9).toPandas()
+    x = group_apply(ins, "SK_ID_CURR", payment_behaviour, PAYMENT_SCHEMA, combine=comb, slice_rows=100).toPandas()
+    y = group_apply(ins, "SK_ID_CURR", payment_behaviour, PAYMENT_SCHEMA, combine=comb).toPandas()
     m = x.merge(y, on="SK_ID_CURR", suffixes=("", "_p"))
     assert len(m) == len(x) == len(y)
     for c in comb:
         assert np.allclose(m[c], m[c + "_p"], rtol=1e-12, atol=1e-9)
 
 
+def test_newest_rows_keep_null_keys(spark):
+    from riskloom.operators.history import rank_newest
+    df = spark.range(50).selectExpr("if(id % 5 = 0, null, id % 3) AS k", "id")
+    got = rank_newest(df, "k", [F.desc("id")], k_max=2).collect()
+    assert sorted(r["id"] for r in got if r["k"] is None) == [40, 45] and len(got) == 8
+
+
 @pytest.mark.slow
 def test_stream_scores_equal_batch_scores(spark, sf_dir):
     from riskloom.streaming import jobs
