@@ -29,7 +29,7 @@ from .subwords import WORDS_KEPT
 from .tables import texts_of
 
 SPACE = "▁"
-JUNCTIONS_KEPT = 300_000
+JUNCTIONS_KEPT = 600_000
 # Words with the spaces before them, and spaces at the end.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -72,7 +72,8 @@ class Pieces:
             if len(self.junctions) >= JUNCTIONS_KEPT:
                 self.junctions.clear()
             a, b = self.pieces[left], self.pieces[right]
-            self.junctions[pair] = self.merged(a + b) == [a, b]
+            # neighbours that form a piece together do not stay apart
+            self.junctions[pair] = a + b not in self.ids and self.merged(a + b) == [a, b]
         return self.junctions[pair]
 
     def best_path(self, text: str) -> list[int]:
