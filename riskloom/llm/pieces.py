@@ -32,6 +32,10 @@ SPACE = "▁"
 JUNCTIONS_KEPT = 600_000
 # Words with the spaces before them, and spaces at the end.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# The same, but marks and digits stand apart from Latin letters.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PARTS = re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+")
+_MIXED = re.compile(f"[{_LATIN}][^{_LATIN}]|[^{SPACE}{_LATIN}][{_LATIN}]")
 
 
 class Pieces:
@@ -47,6 +51,11 @@ class Pieces:
         self.single = {p for p in self.ids if len(p) == 1}
         self.words: dict[str, bytes] = {}
         self.junctions: dict[int, bool] = {}
+        # a text always parts where no piece could join its characters
+        self.parts = _WORDS if any(map(_MIXED.search, self.ids)) else _PARTS
+        self.lengths = list(map(len, pieces))
+        self.built: dict[str, tuple[str, str]] = {}
+        self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             if not merging or self.merged(piece) == [piece]:
@@ -62,36 +71,90 @@ class Pieces:
             if best is None:
                 break
             at = -best[1]
+            if len(parts) == 2:
+                self.built[text] = parts[0], parts[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def edge(self, piece: str, side: int) -> list[tuple[str, float]]:
+        """What stands at one end of ``piece`` while it is merged: each part with
+        the score of the merge that ends it, from the single character on."""
+        key = piece, side
+        if key not in self.edges:
+            out, ended = [], -np.inf
+            while piece in self.built:
+                out.append((piece, ended))
+                ended, piece = self.scores[self.ids[piece]], self.built[piece][side]
+            self.edges[key] = [(piece, ended), *reversed(out)]
+        return self.edges[key]
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging ``left + right`` gives these two pieces: no merge across
+        the junction comes before the merges that build them."""
+        a, b, i, j = self.edge(left, 1), self.edge(right, 0), 0, 0
+        while True:
+            (x, x_ends), (y, y_ends) = a[i], b[j]
+            across = self.ids.get(x + y)
+            # of equal merges the leftmost comes first
+            if across is not None and self.scores[across] > x_ends and self.scores[across] >= y_ends:
+                return False
+            if i + 1 == len(a) and j + 1 == len(b):
+                return True
+            if x_ends >= y_ends:
+                i += 1
+            else:
+                j += 1
+
     def fits(self, left: int, right: int) -> bool:
         """Whether merging leaves these two pieces side by side."""
         pair = left << 32 | right
         if pair not in self.junctions:
             if len(self.junctions) >= JUNCTIONS_KEPT:
                 self.junctions.clear()
-            a, b = self.pieces[left], self.pieces[right]
-            # neighbours that form a piece together do not stay apart
-            self.junctions[pair] = a + b not in self.ids and self.merged(a + b) == [a, b]
+            self.junctions[pair] = self.stay_apart(self.pieces[left], self.pieces[right])
         return self.junctions[pair]
 
     def best_path(self, text: str) -> list[int]:
         """Piece ids of ``text``, whose characters all have pieces."""
         n = len(text)
-        score, last = [0.0] + [-np.inf] * n, [-1] * (n + 1)
-        for end, (length, piece) in self.automaton.iter(text):
-            start = end + 1 - length
-            if self.merging:
-                if last[end + 1] < 0 and (start == 0 or last[start] >= 0 and self.fits(last[start], piece)):
-                    last[end + 1] = piece
-            elif score[start] + self.scores[piece] > score[end + 1]:
-                score[end + 1], last[end + 1] = score[start] + self.scores[piece], piece
+        if n == 0:
+            return []
+        last = self._merging_path(text) if self.merging else self._scored_path(text)
         out = []
         while n:
-            out.append(last[n])
-            n -= len(self.pieces[last[n]])
-        return out[::-1]
+            piece = last[n]
+            out.append(piece)
+            n -= self.lengths[piece]
+        out.reverse()
+        return out
+
+    def _scored_path(self, text: str) -> list[int]:
+        """The last piece of the highest sum of scores up to each position."""
+        score, last = [0.0] + [-np.inf] * len(text), [-1] * (len(text) + 1)
+        for end, (length, piece) in self.automaton.iter(text):
+            total = score[end + 1 - length] + self.scores[piece]
+            if total > score[end + 1]:
+                score[end + 1], last[end + 1] = total, piece
+        return last
+
+    def _merging_path(self, text: str) -> list[int]:
+        """The last piece that merging yields up to each position, or -1."""
+        known, last, done = self.junctions.get, [-1] * (len(text) + 1), -1
+        for end, (length, piece) in self.automaton.iter(text):
+            if end == done:
+                continue
+            before = last[end + 1 - length]
+            if before < 0:
+                if length <= end:
+                    continue
+            else:
+                fit = known(before << 32 | piece)
+                if fit is None:
+                    fit = self.fits(before, piece)
+                if not fit:
+                    continue
+            last[end + 1], done = piece, end
+        return last
 
     def encode_word(self, word: str) -> list[int]:
         """Characters without a piece become their UTF-8 bytes' pieces."""
@@ -117,7 +180,7 @@ class Pieces:
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text.  No piece holds a space after another character, so words part there."""
         marked = SPACE + text.replace(" ", SPACE) if text else ""
-        return np.frombuffer(b"".join(map(self._kept, _WORDS.findall(marked))), np.int32)
+        return np.frombuffer(b"".join(map(self._kept, self.parts.findall(marked))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``: control pieces vanish, and so does the first space."""
