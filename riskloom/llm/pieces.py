@@ -15,11 +15,11 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +56,16 @@ class Pieces:
         self.lengths = list(map(len, pieces))
         self.built: dict[str, tuple[str, str]] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
-        self.automaton = ahocorasick.Automaton()
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Reports ``(length, id)`` of the pieces that end at each character."""
+        automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
-            if not merging or self.merged(piece) == [piece]:
-                self.automaton.add_word(piece, (len(piece), i))
-        self.automaton.make_automaton()
+            if not self.merging or self.merged(piece) == [piece]:
+                automaton.add_word(piece, (len(piece), i))
+        automaton.make_automaton()
+        return automaton
 
     def merged(self, text: str) -> list[str]:
         """``text`` after merging the best-scored neighbours, leftmost first, until none fit."""
@@ -177,15 +182,14 @@ class Pieces:
             ids = self.words[word] = array("i", self.encode_word(word)).tobytes()
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text.  No piece holds a space after another character, so words part there."""
+    def encode(self, text: str) -> bytes:
+        """Ids (32-bit) of a whole text.  No piece holds a space after another character, so words part there."""
         marked = SPACE + text.replace(" ", SPACE) if text else ""
-        return np.frombuffer(b"".join(map(self._kept, self.parts.findall(marked))), np.int32)
+        return b"".join(map(self._kept, self.parts.findall(marked)))
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The text of ``ids``: control pieces vanish, and so does the first space."""
-        out = b"".join(map(self.plain.__getitem__, np.asarray(ids).tolist()))
-        return out.removeprefix(b" ").decode("utf-8", "replace")
+        return b"".join(map(self.plain.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -202,22 +206,27 @@ def load_pieces(path: str, merging: bool = True) -> Pieces:
 
 def encode_pieces(docs: DataFrame, model: str, merging: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, ids)`` for each row of ``docs``: the whole text's piece ids, none for a null or empty text."""
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(model, merging)
         for batch in texts:
-            yield pd.Series([pieces.encode(t) for t in batch], dtype=object)
+            ids, ends = bytearray(), [0]
+            for text in batch:
+                ids += pieces.encode(text.as_py())
+                ends.append(len(ids) // 4)
+            flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
 
     return texts_of(docs, id_col, text_col).select("doc_id", encode("text").alias("ids"))
 
 
 def decode_pieces(encoded: DataFrame, model: str, merging: bool = True) -> DataFrame:
     """``(doc_id, text)`` from ``(doc_id, ids)``.  Null ids give an empty text."""
-    @F.pandas_udf(StringType())
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(StringType())
+    def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(model, merging)
         for batch in ids:
-            yield batch.map(pieces.decode)
+            yield pa.array((pieces.decode(row.values.to_numpy().tolist()) for row in batch), pa.string(), size=len(batch))
 
     empty = F.array().cast("array<int>")
     return encoded.select("doc_id", decode(F.coalesce("ids", empty)).alias("text"))
