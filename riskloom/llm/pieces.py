@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from .subwords import WORDS_KEPT
 from .tables import texts_of
 
 SPACE = "▁"
-JUNCTIONS_KEPT = 600_000
+# Bounds of what each Python worker remembers and of what it hands back at once.
+WORDS_KEPT, JUNCTIONS_KEPT = 250_000, 300_000
+ROWS_AT_ONCE = 500
 # Words with the spaces before them, and spaces at the end.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # The same, but marks and digits stand apart from Latin letters.
@@ -204,14 +205,20 @@ def load_pieces(path: str, merging: bool = True) -> Pieces:
     return Pieces(pieces, [model.get_score(i) for i in every], special, bytes_at, merging)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def encode_pieces(docs: DataFrame, model: str, merging: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, ids)`` for each row of ``docs``: the whole text's piece ids, none for a null or empty text."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(model, merging)
-        for batch in texts:
+        for part in _slices(texts):
             ids, ends = bytearray(), [0]
-            for text in batch:
+            for text in part:
                 ids += pieces.encode(text.as_py())
                 ends.append(len(ids) // 4)
             flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
@@ -225,8 +232,8 @@ def decode_pieces(encoded: DataFrame, model: str, merging: bool = True) -> DataF
     @F.arrow_udf(StringType())
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(model, merging)
-        for batch in ids:
-            yield pa.array((pieces.decode(row.values.to_numpy().tolist()) for row in batch), pa.string(), size=len(batch))
+        for part in _slices(ids):
+            yield pa.array([pieces.decode(row.values.to_numpy().tolist()) for row in part], pa.string())
 
     empty = F.array().cast("array<int>")
     return encoded.select("doc_id", decode(F.coalesce("ids", empty)).alias("text"))
