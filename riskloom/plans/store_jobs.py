@@ -41,19 +41,36 @@ PAYMENT_SCHEMA = ("SK_ID_CURR long, n_payments double, n_late double, late_days_
                   "short_sum double, n_loans double")
 
 
+HISTORIES = {"n_payments": "installments_payments", "pos_rows": "pos_cash_balance", "card_rows": "credit_card_balance"}
+HISTORY_COLUMNS = ["SK_ID_CURR", "SK_ID_PREV", "DAYS_INSTALMENT", "DAYS_ENTRY_PAYMENT", "AMT_INSTALMENT", "AMT_PAYMENT", "SK_DPD"]
+HISTORY_COMBINERS = {"n_payments": "sum", "n_late": "sum", "late_days_sum": "sum", "late_days_max": "max", "short_sum": "sum",
+                     "pos_rows": "sum", "card_rows": "sum", "months_past_due": "sum", "past_due_max": "max"}
+
+
+def history_behaviour(pdf: pd.DataFrame) -> pd.DataFrame:
+    """An example user function over all of an applicant's history rows; the
+    column ``history`` names the table that a row comes from."""
+    payments = pdf[pdf["history"] == "installments_payments"]
+    out = payment_behaviour(payments) if len(payments) else pd.DataFrame({"SK_ID_CURR": [pdf["SK_ID_CURR"].iloc[0]]})
+    out = out.reindex(columns=["SK_ID_CURR", *HISTORY_COMBINERS])
+    for column, table in HISTORIES.items():
+        out[column] = float((pdf["history"] == table).sum())
+    out["months_past_due"] = float((pdf["SK_DPD"] > 0).sum())
+    out["past_due_max"] = pdf["SK_DPD"].astype("float64").max()
+    return out
+
+
 def custom_group_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply a user function to each applicant's payment rows.  Partial rows
-    from hash-split chunks of an applicant are combined with the declared
-    combiners, so one applicant with very many rows is spread over tasks."""
-    ins = read_table(spark, source_dir, "installments_payments")
-    feats = group_apply(ins, "SK_ID_CURR", payment_behaviour, PAYMENT_SCHEMA,
-                        combine={"n_payments": "sum", "n_late": "sum", "late_days_sum": "sum",
-                                 "late_days_max": "max", "short_sum": "sum"})
+    """Apply a user function to each applicant's payment, POS and card rows.
+    Partial rows from hash-split chunks of an applicant are combined with the
+    declared combiners, so one applicant with very many rows is spread over tasks."""
+    tables = {name: read_table(spark, source_dir, name) for name in HISTORIES.values()}
+    rows = None
+    for name, table in tables.items():
+        own = table.select(*[c for c in HISTORY_COLUMNS if c in table.columns], F.lit(name).alias("history"))
+        rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
+    schema = ", ".join(["SK_ID_CURR long", *[f"{c} double" for c in HISTORY_COMBINERS]])
+    feats = group_apply(rows, "SK_ID_CURR", history_behaviour, schema, combine=HISTORY_COMBINERS)
     # loans per applicant are counted exactly, not combined from chunks
-    loans = ins.groupBy("SK_ID_CURR").agg(F.count_distinct("SK_ID_PREV").cast("double").alias("n_loans"))
-    pos = read_table(spark, source_dir, "pos_cash_balance").groupBy("SK_ID_CURR").agg(
-        F.count(F.lit(1)).cast("double").alias("pos_rows"))
-    card = read_table(spark, source_dir, "credit_card_balance").groupBy("SK_ID_CURR").agg(
-        F.count(F.lit(1)).cast("double").alias("card_rows"))
-    out = feats.join(loans, "SK_ID_CURR").join(pos, "SK_ID_CURR", "full_outer").join(card, "SK_ID_CURR", "full_outer")
-    return out.withColumn("late_share", F.try_divide(F.col("n_late"), F.col("n_payments")))
+    loans = tables["installments_payments"].groupBy("SK_ID_CURR").agg(F.count_distinct("SK_ID_PREV").cast("double").alias("n_loans"))
+    return feats.join(loans, "SK_ID_CURR", "left").withColumn("late_share", F.try_divide(F.col("n_late"), F.col("n_payments")))
