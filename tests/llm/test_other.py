@@ -12,7 +12,7 @@ import sentencepiece
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.personal_data import KINDS, Tagger, all_spans, find_personal_data, pattern_spans, redact, respelled, train_tagger
-from riskloom.llm.pieces import Pieces, decode_pieces, encode_pieces
+from riskloom.llm.pieces import Pieces, decode_pieces, encode_pieces, load_pieces
 from riskloom.llm.top_k import top_k
 from riskloom.llm.url_rules import UrlRule, alias_links, judge_urls
 
@@ -162,3 +162,14 @@ def test_pipeline_stages_keep_the_columns_and_clean_texts(spark, small_dir):
     for _, stage in pipeline.STAGES[:4]:
         empty = stage(spark, empty, small_dir)
     assert empty.count() == 0
+
+
+def test_junctions_agree_with_plain_merging():
+    pieces, rng = load_pieces(MODEL), random.Random(8)
+    whole = sorted({piece for _, (_, i) in pieces.automaton.iter("".join(pieces.ids)) for piece in [pieces.pieces[i]]})
+    short = [p for p in whole if len(p) < 4]
+    pairs = [(rng.choice(whole), rng.choice(whole)) for _ in range(3_000)] + [(rng.choice(short), rng.choice(short)) for _ in range(3_000)]
+    pairs += [(a, a) for a in rng.sample(short, 500)]
+    apart = [pieces.merged(a + b) == [a, b] for a, b in pairs]
+    assert [pieces.stay_apart(a, b) for a, b in pairs] == apart
+    assert 0 < sum(apart) < len(apart)
