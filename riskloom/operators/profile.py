@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from ..functions.safe import ratio
 from .ranking import global_rank
@@ -49,11 +50,15 @@ def nullity_sort(df: DataFrame, key: str) -> DataFrame:
 
 def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """column_name, n_distinct (non-null), n_null, n_rows for each column."""
-    agg = df.agg(F.count(F.lit(1)).alias("_n"),
-                 *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)],
-                 *[F.count(F.col(c)).alias(f"_p{i}") for i, c in enumerate(cols)])
-    items = [(c, [F.col(f"_d{i}"), F.col("_n") - F.col(f"_p{i}"), F.col("_n")]) for i, c in enumerate(cols)]
-    return _stack(agg, items, ["n_distinct", "n_null", "n_rows"])
+    # several count_distinct in one aggregate would copy whole rows, so (column, value) pairs are counted
+    real = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    # adding 0.0 turns -0.0 into 0.0
+    structs = [F.struct(F.lit(c).alias("column_name"), (F.col(c) + 0.0 if c in real else F.col(c)).cast("string").alias("value")) for c in cols]
+    cells = df.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*").where(F.col("value").isNotNull())
+    found = cells.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    counts = null_profile(df.select(*cols))
+    return counts.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"), (F.col("n_rows") - F.col("n_present")).alias("n_null"), "n_rows")
 
 
 def cardinality_split(df: DataFrame, cols: list[str], limit: int = 20) -> DataFrame:
@@ -65,9 +70,11 @@ def cardinality_split(df: DataFrame, cols: list[str], limit: int = 20) -> DataFr
 
 def invariant_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Columns with a single value and no null (n_distinct 1), or all null (0)."""
-    d = distinct_counts(df, cols)
-    keep = ((F.col("n_distinct") == 1) & (F.col("n_null") == 0)) | (F.col("n_distinct") == 0)
-    return d.where(keep).select("column_name", F.col("n_distinct").cast("int").alias("n_distinct"))
+    agg = df.agg(F.count(F.lit(1)).alias("_n"), *[f(c).alias(f"_{k}{i}") for i, c in enumerate(cols)
+                                                  for k, f in (("lo", F.min), ("hi", F.max), ("p", F.count))])
+    items = [(c, [F.when(F.col(f"_p{i}") == 0, 0).when((F.col(f"_p{i}") == F.col("_n")) & (F.col(f"_lo{i}") == F.col(f"_hi{i}")), 1)])
+             for i, c in enumerate(cols)]
+    return _stack(agg, items, ["n_distinct"]).where(F.col("n_distinct").isNotNull())
 
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
