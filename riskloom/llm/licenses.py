@@ -16,8 +16,8 @@ from .tables import texts_of
 # Sentences of common licence notices, in normalised form.
 SENTENCES = {
     "apache2_short": "licensed under the apache license version 2 0",
-    "apache2_header": "licensed under the apache license version 2 0 the license",
-    "apache2_comply": "you may not use this file except in compliance with the license",
+    "apache2_header": ("licensed under the apache license version 2 0 the license you may not use this file except in compliance with the "
+                       "license"),
     "apache2_basis": ("unless required by applicable law or agreed to in writing software distributed under the license is distributed on an "
                       "as is basis without warranties or conditions of any kind either express or implied"),
     "mit_short": "released under the mit license",
@@ -44,7 +44,7 @@ SENTENCES = {
 
 # A rule holds if its sentences occur in this order, whatever stands between them.
 RULES = {
-    "Apache-2.0": [["apache2_short"], ["apache2_header", "apache2_comply", "apache2_basis"]],
+    "Apache-2.0": [["apache2_short"], ["apache2_header", "apache2_basis"]],
     "MIT": [["mit_short"], ["mit_licensed"], ["mit_grant", "mit_notice"]],
     "GPL-2.0": [["gpl2_short"]],
     "GPL-3.0": [["gpl3_short"], ["gpl_grant", "gpl_warranty"]],
@@ -57,11 +57,11 @@ RULES = {
 # The first licence replaces the second where both hold.
 STRONGER = [("BSD-3-Clause", "BSD-2-Clause")]
 
-# A sentence ends at a mark before white space, at an empty line, after a colon at
-# a line's end, or before a line that begins like a known sentence; other line
-# breaks only wrap it.
+# A sentence ends at a mark before white space, at a line without words (empty but
+# for comment marks), after a colon at a line's end, or before a line that begins
+# like a known sentence; other line breaks only wrap it.
 _FIRST_WORDS = "|".join(sorted({s.split()[0] for s in SENTENCES.values()}))
-_ENDS = rf"[.!?]+(?=\s|$)|:?\s*\n\s*\n|:\s*\n|\n(?=\W*(?:{_FIRST_WORDS.title()})\b)"
+_ENDS = rf"[.!?]+(?=\s|$)|\n[^\p{{L}}\p{{N}}\n]*(?=\n)|:\s*\n|\n(?=\W*(?:{_FIRST_WORDS.title()})\b)"
 
 
 def normalised(sentence: Column) -> Column:

@@ -192,3 +192,61 @@ def test_license_rules_need_their_sentences_in_order(spark, no_docs):
     assert {r["doc_id"]: r["licenses"] for r in got.collect()} == {
         0: ["Apache-2.0"], 1: ["MIT"], 2: ["GPL-3.0"], 3: [], 4: [], 5: [], 6: [], 7: ["CC-BY-NC-4.0"]}
     assert scan_licenses(no_docs).count() == 0
+
+
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+BSD2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+BSD3 = f"""{BSD2}
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def licenses_of(spark, texts: list[str]) -> list[list[str]]:
+    got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r["licenses"] for r in sorted(got, key=lambda r: r["doc_id"])]
+
+
+def laid_out(notice: str) -> list[str]:
+    """The notice as it stands, in one line for each paragraph, and behind comment marks."""
+    joined = "\n\n".join(" ".join(p.split()) for p in notice.split("\n\n"))
+    return [notice, joined, *("\n".join(f"{mark}{line}".rstrip() for line in ["Copyright 2020 Ann Lee", "", *notice.split("\n")]) for mark in ("# ", " * ", "// "))]
+
+
+def test_standard_notices_are_found_wrapped_and_commented(spark):
+    notices = {"Apache-2.0": APACHE, "MIT": MIT, "GPL-3.0": GPL, "BSD-2-Clause": BSD2, "BSD-3-Clause": BSD3}
+    cases = [(name, text) for name, notice in notices.items() for text in laid_out(notice)]
+    assert licenses_of(spark, [text for _, text in cases]) == [[name] for name, _ in cases]
