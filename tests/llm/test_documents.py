@@ -250,3 +250,32 @@ def test_standard_notices_are_found_wrapped_and_commented(spark):
     notices = {"Apache-2.0": APACHE, "MIT": MIT, "GPL-3.0": GPL, "BSD-2-Clause": BSD2, "BSD-3-Clause": BSD3}
     cases = [(name, text) for name, notice in notices.items() for text in laid_out(notice)]
     assert licenses_of(spark, [text for _, text in cases]) == [[name] for name, _ in cases]
+
+
+def test_common_licenses_are_known_by_notice_and_by_title(spark):
+    def gnu(kind: str, version: str) -> str:
+        return GPL.replace("GNU General", f"GNU {kind}General").replace("version 3", f"version {version}")
+
+    fee = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+    notices = [
+        ("GPL-2.0", gnu("", "2")), ("LGPL-2.1", gnu("Lesser ", "2.1").replace("This program", "This library")), ("LGPL-3.0", gnu("Lesser ", "3")), ("AGPL-3.0", gnu("Affero ", "3")),
+        ("GPL-3.0", GPL.replace("This program", "Tool Box")), ("ISC", f"{fee}, provided that the above\ncopyright notice and this permission notice appear in all copies."), ("0BSD", f"{fee}."),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."),
+        ("CC0-1.0", "To the extent possible under law, Ann Lee has waived all copyright and\nrelated or neighboring rights to Tool Box."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("BSD-3-Clause", BSD3.replace("the copyright holder", "Tools Inc.")),
+        ("GPL-2.0", "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation."),
+        ("Apache-2.0", APACHE.replace("Licensed under", "The ASF licenses this file to You under")),
+    ]
+    cases = [([name], text) for name, notice in notices for text in laid_out(notice)]
+    cases += [([name], f"{opening} {title}{end}") for name, title in [
+        ("MIT", "MIT License"), ("Apache-2.0", "Apache License, Version 2.0"), ("GPL-3.0", "GNU General Public License v3.0"), ("GPL-2.0", "GNU GPLv2 or later"),
+        ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"), ("AGPL-3.0", "AGPL-3.0 license"), ("BSD-3-Clause", "BSD 3-Clause License"), ("MPL-2.0", "Mozilla Public License 2.0"),
+        ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"), ("GPL", "GPL")]
+        for opening in ("This project is licensed under the", "This work is released under the terms of the", "Tool Box is distributed under the", "Some prose\nThis software is licensed\nunder the")
+        for end in (".", " - see the [LICENSE.md](LICENSE.md) file for details.")]
+    cases += [(["Apache-2.0", "MIT"], "Licensed under either of Apache License, Version 2.0 or MIT license at your option."), (["GPL-2.0"], "// SPDX-License-Identifier: GPL-2.0-only\n#include <a.h>"),
+              ([], "This project is not licensed under the MIT License."), ([], "None of it is licensed under the MIT License."), ([], "It is released under an MIT-style license."),
+              ([], "Copies must be licensed under the GPL."), ([], "We like the Apache License, Version 2.0.")]
+    got = licenses_of(spark, [text for _, text in cases])
+    assert [(want, found, text) for (want, text), found in zip(cases, got, strict=True) if want != found] == []
