@@ -4,9 +4,9 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers in their
 usual forms.  A character tagger (:mod:`.tagger`), trained on spans that the
 patterns label and on respelled ones, adds the same data in forms that they do
 not cover.  It reads overlapping windows around every digit, ``@`` and
-bracketed ``at``: a span of these kinds always holds one.  Spans that several
-windows found are reconciled over the whole text: the best-scored set without
-overlaps stays.
+bracketed ``at``: a span of these kinds always holds one.  The windows' tags are
+joined over the whole text before spans are cut, and of spans that overlap the
+best-scored set without overlaps stays.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from .tagger import Tagger, char_codes
 
 KINDS = ("email", "ip", "card", "phone")
 WIDTH, STEP, MARGIN = 64, 32, 20
+REACH = 320  # an e-mail address has up to 254 characters, and more when respelled
 BATCH = 1_024
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -144,24 +145,31 @@ def train_tagger(texts: list[str], copies: int = 3, seed: int = 3) -> Tagger:
     return tagger
 
 
+# Where an address that the tagger found begins and ends; a sentence's stop is no part of it.
+_AT = r" ?(?:@|[\[(]at[\])]) ?"
+_SPELLED_DOT = r" ?[\[(]dot[\])] ?"
+_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:(?:{_SPELLED_DOT})[A-Za-z0-9._%+-]++)*{_AT}"
+                      rf"[A-Za-z0-9-]++(?:(?:\.| \. |{_SPELLED_DOT})[A-Za-z0-9-]++)+")
 _FORMS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+ ?(?:@|[\[(]at[\])]) ?[A-Za-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]+)+"),
     "ip": re.compile(r"[0-9]{1,3}(?:[^0-9A-Za-z\s]{1,3}[0-9]{1,3}|\[dot\][0-9]{1,3}){3}"),
     "card": re.compile(r"[0-9](?:[ ._/-]?[0-9])+"),
     "phone": re.compile(r"\(?[0-9][0-9 ().-]+[0-9]"),
 }
-_HOLDS = {"email": lambda text: True, "ip": _byte_parts, "card": _card_digits, "phone": _phone_digits}
+_HOLDS = {"ip": _byte_parts, "card": _card_digits, "phone": _phone_digits}
 
 
-def windows(text: str) -> list[int]:
-    """Starts of the overlapping windows that cover each anchor with its surroundings."""
-    starts, low, high = [], 0, -1
+def regions(text: str) -> list[tuple[int, int]]:
+    """The parts of a text that the tagger reads: each anchor with as much around it
+    as a span can reach.  Every digit is an anchor, so numbers need little."""
+    out: list[tuple[int, int]] = []
     for match in _ANCHOR.finditer(text):
-        if match.start() - MARGIN > high:
-            starts += range(low, high, STEP)
-            low = max(0, match.start() - MARGIN)
-        high = match.end() + MARGIN
-    return starts + list(range(low, high, STEP))
+        reach = MARGIN if match[0] in "0123456789" else REACH
+        low, high = max(0, match.start() - reach), min(len(text), match.end() + reach)
+        while out and low <= out[-1][1]:
+            before = out.pop()
+            low, high = min(low, before[0]), max(high, before[1])
+        out.append((low, high))
+    return out
 
 
 def _best_apart(spans: dict[Span, float]) -> list[Span]:
@@ -180,37 +188,44 @@ def _best_apart(spans: dict[Span, float]) -> list[Span]:
     return out
 
 
+def _spans_in(text: str, kind: str, start: int, end: int) -> list[Span]:
+    """The data in a run of characters that the tagger gave one kind."""
+    if kind == "email":
+        low = max(0, start - REACH)
+        near = [(m.start() + low, m.end() + low) for m in _ADDRESS.finditer(text[low:end + REACH])]
+        return [Span(kind, a, b) for a, b in near if a < end and b > start]
+    spelled = text[start:end]
+    return [Span(kind, start, end)] if _FORMS[kind].fullmatch(spelled) and _HOLDS[kind](spelled) else []
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """What the tagger finds in each text, reconciled over its windows."""
-    places = [(n, start) for n, text in enumerate(texts) for start in windows(text)]
+    """What the tagger finds in each text.  The tags of overlapping windows are joined
+    before spans are cut, each character's from a window that does not end near it."""
     found: list[dict[Span, float]] = [{} for _ in texts]
+    parts = [(n, low, high) for n, text in enumerate(texts) for low, high in regions(text)]
+    tags, scores = ([np.zeros(high - low, kind) for _, low, high in parts] for kind in (np.int8, np.float32))
+    places = [(i, start) for i, (_, low, high) in enumerate(parts) for start in range(0, max(1, high - low - STEP), STEP)]
     for first in range(0, len(places), BATCH):
-        part = places[first:first + BATCH]
-        codes = np.zeros((WIDTH, len(part)), np.int64)
-        for b, (n, start) in enumerate(part):
-            row = char_codes(texts[n][start:start + WIDTH])
+        some = places[first:first + BATCH]
+        codes = np.zeros((WIDTH, len(some)), np.int64)
+        for b, (i, start) in enumerate(some):
+            n, low, _ = parts[i]
+            row = char_codes(texts[n][low + start:low + start + WIDTH])
             codes[:len(row), b] = row
-        tags, emit = tagger.decode(codes)
-        for b in np.flatnonzero(tags.any(axis=0)).tolist():
-            n, start = part[b]
-            column, t = tags[:, b], 0
-            while t < WIDTH:
-                tag, begin = int(column[t]), t
-                t += 1
-                if not tag:
-                    continue
-                inside = tag + tag % 2
-                while t < WIDTH and column[t] == inside:
-                    t += 1
-                kind = KINDS[inside // 2 - 1]
-                # a span that the window cuts is whole in the next one
-                if (begin == 0 and start > 0) or (t == WIDTH and start + WIDTH < len(texts[n])):
-                    continue
-                span = Span(kind, start + begin, start + t)
-                spelled = texts[n][span.start:span.end]
-                if _FORMS[kind].fullmatch(spelled) and _HOLDS[kind](spelled):
-                    score = float((emit[begin:t, b].max(axis=1) - emit[begin:t, b, 0]).sum())
-                    found[n][span] = max(score, found[n].get(span, 1e-6))
+        best, emit = tagger.decode(codes)
+        score = emit.max(axis=2) - emit[:, :, 0]
+        for b, (i, start) in enumerate(some):
+            skip = (WIDTH - STEP) // 2 if start else 0
+            room = len(tags[i]) - start
+            tags[i][start + skip:start + WIDTH] = best[skip:room, b]
+            scores[i][start + skip:start + WIDTH] = score[skip:room, b]
+    for (n, low, _), tag, score in zip(parts, tags, scores, strict=True):
+        kinds = (tag + 1) // 2
+        cuts = [0, *(np.flatnonzero(np.diff(kinds)) + 1).tolist(), len(kinds)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if kinds[begin]:
+                for span in _spans_in(texts[n], KINDS[kinds[begin] - 1], low + begin, low + end):
+                    found[n][span] = found[n].get(span, 1e-6) + float(score[begin:end].sum())
     return [_best_apart(spans) for spans in found]
 
 

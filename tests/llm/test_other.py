@@ -137,6 +137,14 @@ def test_tagger_finds_respelled_data_and_leaves_clean_texts(tagger):
     assert all(base + added == [] for base, added in all_spans(clean, tagger))
 
 
+def test_long_respelled_addresses_are_found_at_every_offset(tagger):
+    # made-up persons
+    for address in ("christopher.montgomery [at] example [dot] com", "maximiliane.von.hohenstein-oberndorf.archive (at) mail (dot) research (dot) example (dot) org"):
+        texts = [f"{lead}{'la und ' * 20}"[:n] + f" {address} sehr einen" for lead in ("", "room 7 ") for n in range(70)]
+        got = all_spans(texts, tagger)
+        assert [t for t, (base, added) in zip(texts, got, strict=True) if [t[s.start:s.end] for s in base + added] != [address]] == []
+
+
 def test_personal_data_in_odd_rows(spark, tagger):
     texts = [None, "", PRIVATE[0], "a " * 5_000 + PRIVATE[3], PRIVATE[0], "7" * 5_000]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
