@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers in their
 usual forms.  A character tagger (:mod:`.tagger`), trained on spans that the
 patterns label and on respelled ones, adds the same data in forms that they do
 not cover.  It reads overlapping windows around every digit, ``@`` and
-bracketed ``at``: a span of these kinds always holds one.  The windows' tags are
+spelled-out at sign: a span of these kinds always holds one.  Addresses with a
+spelled-out dot are taken in any case; on others the tagger's score decides.  The windows' tags are
 joined over the whole text before spans are cut, and of spans that overlap the
 best-scored set without overlaps stays.
 """
@@ -27,6 +28,7 @@ from .tagger import Tagger, char_codes
 
 KINDS = ("email", "ip", "card", "phone")
 WIDTH, STEP, MARGIN = 64, 32, 20
+SURE = 4.0  # mean log-odds from which the tagger alone decides on an unknown spelling
 REACH = 320  # an e-mail address has up to 254 characters, and more when respelled
 BATCH = 1_024
 
@@ -35,7 +37,11 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-ANCHOR = r"[0-9@]|[\[(]at[\])]"
+# A digit, or an at sign in some spelling.  A plain "at" needs a spelled-out dot near it,
+# or a dot or underscore in the word before: "look at example.com" is no address.
+_NO_HOST = "(?!(?:the|an?|this|that|each|every|one|my|your|his|her|its|our|their|any|no|some) )"
+ANCHOR = (r"[0-9@]|(?i:[\[({<] ?at ?[\])}>]|\bat +" + _NO_HOST + r"[a-z0-9-]+(?: +dot +| ?[\[({<] ?dot ?[\])}>] ?)[a-z0-9]|\bdot +[a-z0-9_-]+ +at +" + _NO_HOST + r"[a-z0-9-]"
+          r"|[a-z0-9][._][a-z0-9]+ +at +[a-z0-9-]+\.[a-z]|[_-]at[_-][a-z0-9-]+(?:\.|[_-]dot[_-])[a-z])")
 _ANCHOR = re.compile(ANCHOR)
 
 
@@ -86,8 +92,8 @@ def respelled(kind: str, text: str, rng: np.random.Generator) -> str:
     pick = lambda *forms: forms[rng.integers(len(forms))]
     if kind == "email":
         name, host = text.split("@", 1)
-        at, dot = pick((" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "[dot]"), ("(at)", "."), (" @ ", "."))
-        return name + at + host.replace(".", dot)
+        at, dot = pick((" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "[dot]"), ("(at)", "."), (" @ ", "."), (" at ", " dot "), (" at ", " dot "), ("{at}", "{dot}"))
+        return (name.replace(".", dot) if rng.integers(2) else name) + at + host.replace(".", dot)
     if kind == "ip":
         return text.replace(".", pick("[.]", "(.)", "[dot]"))
     digits = re.sub("[^0-9]", "", text)
@@ -102,7 +108,8 @@ def _harmless(rng: np.random.Generator) -> str:
     n = rng.integers(0, 10, 12)
     return (f"20{n[0]}{n[1]}-0{n[2]}-1{n[3]}", f"1{n[0]}:{n[1] % 6}{n[2]}:{n[3] % 6}{n[4]}", f"{n[0]},{n[1]}{n[2]}{n[3]}.{n[4]}{n[5]}", f"v{n[0]}.{n[1]}.{n[2]}",
             f"({n[0]}{n[1]}{n[2]})", "".join(map(str, n[:rng.integers(1, 9)])), f"{n[0]}{n[1]}%", "@ home", f"pp. {n[0]}{n[1]}-{n[2]}{n[3]}{n[4]}",
-            "".join("0123456789abcdef"[i] for i in rng.integers(0, 16, 32)), f"ISBN 978-{n[0]}-{n[1]}{n[2]}{n[3]}-{n[4]}{n[5]}{n[6]}{n[7]}{n[8]}-{n[9]}")[rng.integers(11)]
+            "".join("0123456789abcdef"[i] for i in rng.integers(0, 16, 32)), f"ISBN 978-{n[0]}-{n[1]}{n[2]}{n[3]}-{n[4]}{n[5]}{n[6]}{n[7]}{n[8]}-{n[9]}",
+            "(at last)", "@media", "@name", "at noon", f"{n[0]} @ {n[1]}.{n[2]}{n[3]}")[rng.integers(16)]
 
 
 def train_tagger(texts: list[str], copies: int = 3, seed: int = 3) -> Tagger:
@@ -130,7 +137,9 @@ def train_tagger(texts: list[str], copies: int = 3, seed: int = 3) -> Tagger:
             if _ANCHOR.search(left + right):
                 continue
             for other in [text[a:b], *(respelled(kind, text[a:b], rng) for _ in range(copies))]:
-                add(left + other + right, [Span(kind, len(left), len(left) + len(other))], len(left) + len(other) // 2)
+                # some stand at a text's start or end
+                before, after = left if rng.integers(4) else "", right if rng.integers(4) else ""
+                add(before + other + after, [Span(kind, len(before), len(before) + len(other))], len(before) + int(rng.integers(0, len(other))))
             for _ in range(copies):
                 add(left + _harmless(rng) + right, [], len(left) + 2)
         others = [m.start() for m in _ANCHOR.finditer(text) if not any(s.start <= m.start() < s.end for s in spans)]
@@ -145,13 +154,16 @@ def train_tagger(texts: list[str], copies: int = 3, seed: int = 3) -> Tagger:
     return tagger
 
 
-# Where an address that the tagger found begins and ends; a sentence's stop is no part of it.
-_AT = r" ?(?:@|[\[(]at[\])]) ?"
-_SPELLED_DOT = r" ?[\[(]dot[\])] ?"
-_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:(?:{_SPELLED_DOT})[A-Za-z0-9._%+-]++)*{_AT}"
-                      rf"[A-Za-z0-9-]++(?:(?:\.| \. |{_SPELLED_DOT})[A-Za-z0-9-]++)+")
+# An address that the tagger found reaches over all words that dots join, however these
+# are spelled; a sentence's stop is no part of it.
+_AT = rf"(?: ?@ ?| ?[\[({{<] ?at ?[\])}}>] ?| +at +{_NO_HOST}|[_-]at[_-])"
+_SPELLED_DOT = r"(?: ?[\[({<] ?dot ?[\])}>] ?| +dot +|[_-]dot[_-])"
+_ADDRESS = re.compile(rf"(?<![\w.%+-])(?:(?!{_AT}|{_SPELLED_DOT})[\w.%+-])++(?:{_SPELLED_DOT}(?:(?!{_AT}|{_SPELLED_DOT})[\w.%+-])++){{0,20}}{_AT}"
+                      rf"(?:(?!{_SPELLED_DOT})[\w-])++(?:(?:\.| \. |{_SPELLED_DOT})(?:(?!{_SPELLED_DOT})[\w-])++){{1,20}}", re.IGNORECASE)
+# A spelled-out dot, or a dotted name before the at sign, leaves no doubt that it is one.
+_CERTAIN = re.compile(rf"(?:.*{_SPELLED_DOT}|\w+[._]\w[\w.]*{_AT}).*[^\W\d_]{{2}}", re.IGNORECASE)
 _FORMS = {
-    "ip": re.compile(r"[0-9]{1,3}(?:[^0-9A-Za-z\s]{1,3}[0-9]{1,3}|\[dot\][0-9]{1,3}){3}"),
+    "ip": re.compile(r"[0-9]{1,3}(?:[^0-9A-Za-z\s]{1,3}[0-9]{1,3}| ?[\[({<]? ?dot ?[\])}>]? ?[0-9]{1,3}){3}", re.IGNORECASE),
     "card": re.compile(r"[0-9](?:[ ._/-]?[0-9])+"),
     "phone": re.compile(r"\(?[0-9][0-9 ().-]+[0-9]"),
 }
@@ -188,12 +200,23 @@ def _best_apart(spans: dict[Span, float]) -> list[Span]:
     return out
 
 
-def _spans_in(text: str, kind: str, start: int, end: int) -> list[Span]:
-    """The data in a run of characters that the tagger gave one kind."""
+def _spans_in(text: str, kind: str, start: int, end: int, sure: float) -> list[Span]:
+    """The data in a run of characters that the tagger gave one kind, with a mean score of ``sure``."""
     if kind == "email":
         low = max(0, start - REACH)
         near = [(m.start() + low, m.end() + low) for m in _ADDRESS.finditer(text[low:end + REACH])]
-        return [Span(kind, a, b) for a, b in near if a < end and b > start]
+        if whole := [Span(kind, a, b) for a, b in near if a < end and b > start]:
+            return whole
+        if sure < SURE:
+            return []
+        # another spelling: whole words, if there is something on both sides of a sign or space
+        while start > 0 and not text[start - 1].isspace() and not text[start].isspace():
+            start -= 1
+        while end < len(text) and not text[end].isspace() and not text[end - 1].isspace():
+            end += 1
+        word = text[start:end].strip(" \t\r\n.,;:!?")
+        start = text.index(word, start)
+        return [Span(kind, start, start + len(word))] if re.search(r"\w\W+\w", word) else []
     spelled = text[start:end]
     return [Span(kind, start, end)] if _FORMS[kind].fullmatch(spelled) and _HOLDS[kind](spelled) else []
 
@@ -219,12 +242,15 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             room = len(tags[i]) - start
             tags[i][start + skip:start + WIDTH] = best[skip:room, b]
             scores[i][start + skip:start + WIDTH] = score[skip:room, b]
-    for (n, low, _), tag, score in zip(parts, tags, scores, strict=True):
+    for (n, low, high), tag, score in zip(parts, tags, scores, strict=True):
+        for match in _ADDRESS.finditer(texts[n][low:high]):
+            if _CERTAIN.fullmatch(match[0]):
+                found[n][Span("email", low + match.start(), low + match.end())] = float(len(match[0]))
         kinds = (tag + 1) // 2
         cuts = [0, *(np.flatnonzero(np.diff(kinds)) + 1).tolist(), len(kinds)]
         for begin, end in zip(cuts, cuts[1:]):
             if kinds[begin]:
-                for span in _spans_in(texts[n], KINDS[kinds[begin] - 1], low + begin, low + end):
+                for span in _spans_in(texts[n], KINDS[kinds[begin] - 1], low + begin, low + end, float(score[begin:end].mean())):
                     found[n][span] = found[n].get(span, 1e-6) + float(score[begin:end].sum())
     return [_best_apart(spans) for spans in found]
 

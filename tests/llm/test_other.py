@@ -145,6 +145,17 @@ def test_long_respelled_addresses_are_found_at_every_offset(tagger):
         assert [t for t, (base, added) in zip(texts, got, strict=True) if [t[s.start:s.end] for s in base + added] != [address]] == []
 
 
+def test_addresses_are_found_in_any_case_and_in_words(tagger):
+    # made-up persons
+    for address in ("john.smith [AT] example [DOT] com", "john dot smith at example dot com", "John.Smith (At) Example (Dot) Com", "JOHN DOT SMITH AT EXAMPLE DOT COM",
+                    "ann_lee{at}mail{dot}example{dot}org", "bob.ray at example dot net", "ann.lee <at> example.org"):
+        for text in (f"einen sehr {address} la, und.", f"Write to {address}.", address, f"the word works: {address}, it works"):
+            base, added = all_spans([text], tagger)[0]
+            assert [text[s.start:s.end] for s in base + added] == [address], text
+    clean = ["Look at the dot on the map.", "We met at noon (at home) and left.", "See more at example.com today.", "It stood at 5 dot 3 in 2019."]
+    assert [t for t, (base, added) in zip(clean, all_spans(clean, tagger), strict=True) if base + added] == []
+
+
 def test_personal_data_in_odd_rows(spark, tagger):
     texts = [None, "", PRIVATE[0], "a " * 5_000 + PRIVATE[3], PRIVATE[0], "7" * 5_000]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
