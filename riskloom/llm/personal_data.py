@@ -12,6 +12,8 @@ best-scored set without overlaps stays.
 
 from __future__ import annotations
 
+import heapq
+import random
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from .tables import texts_of
+from .tables import texts_of, written
 from .tagger import Tagger, char_codes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -263,15 +265,48 @@ def all_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[S
     return out
 
 
-def tagger_for(docs: DataFrame, sample: int = 600, id_col: str = "doc_id", text_col: str = "text") -> Tagger:
-    """A tagger trained on at most ``sample`` documents that hold a digit or ``@``,
-    those with the lowest hashes of their ids."""
-    # cut to the surroundings of anchors first: a training text is at most a few windows long
-    near = rf"(?s).{{0,{WIDTH}}}(?:{ANCHOR}).{{0,{2 * WIDTH}}}"
-    texts = texts_of(docs, id_col, text_col).where(F.col("text").rlike(ANCHOR)).select(
-        F.xxhash64("doc_id", F.lit(1)).alias("order"), F.slice(F.regexp_extract_all("text", F.lit(near), F.lit(0)), 1, 8).alias("parts"))
-    rows = texts.orderBy("order", "parts").limit(sample).collect()
-    return train_tagger([part for row in rows for part in row["parts"]])
+def _places(text: str, order: int) -> Iterator[tuple[str, str]]:
+    """The surroundings of every span that patterns label, with its kind, and of a few
+    other anchors from anywhere in the text, with the kind ``none``."""
+    spans, rng = pattern_spans(text), random.Random(order)
+    for kind, a, b in spans:
+        yield kind, text[max(0, a - WIDTH):b + WIDTH]
+    for _ in range(4):
+        match = _ANCHOR.search(text, rng.randrange(len(text)))
+        if match and not any(s.start < match.end() and match.start() < s.end for s in spans):
+            yield "none", text[max(0, match.start() - WIDTH):match.end() + WIDTH]
+
+
+def training_places(docs: DataFrame, per_kind: int = 300, others: int = 600, id_col: str = "doc_id", text_col: str = "text") -> list[tuple[str, str]]:
+    """``(kind, text)`` for a pseudorandom choice among all places in ``docs``: at most
+    ``per_kind`` that patterns label with each kind, and ``others`` without personal data."""
+    most = {kind: per_kind for kind in KINDS} | {"none": others}
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # each task keeps no more than the whole choice can take from it
+        kept: dict[str, list[tuple[int, str]]] = {kind: [] for kind in most}
+        for batch in batches:
+            for text, order in zip(batch.column("text").to_pylist(), batch.column("order").to_pylist(), strict=True):
+                rng = random.Random(order)
+                for kind, part in _places(text, order):
+                    item, heap = (-rng.getrandbits(62), part), kept[kind]
+                    if len(heap) < most[kind]:
+                        heapq.heappush(heap, item)
+                    else:
+                        heapq.heappushpop(heap, item)
+        rows = [(kind, -order, part) for kind, heap in kept.items() for order, part in heap]
+        yield pa.RecordBatch.from_pylist([dict(zip(("kind", "order", "part"), row, strict=True)) for row in rows],
+                                         pa.schema([("kind", pa.string()), ("order", pa.int64()), ("part", pa.string())]))
+
+    texts = texts_of(docs, id_col, text_col).where(F.col("text").rlike(ANCHOR)).select("text", F.xxhash64("doc_id", "text").alias("order"))
+    places = written(texts.mapInArrow(chosen, "kind string, order long, part string"), "tagger_places")
+    return [(r["kind"], r["part"]) for kind, n in most.items() for r in places.where(F.col("kind") == kind).orderBy("order", "part").limit(n).collect()]
+
+
+def tagger_for(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Tagger:
+    """A tagger trained on :func:`training_places` of ``docs``: up to 300 places for each
+    kind and 600 without personal data."""
+    return train_tagger([part for _, part in training_places(docs, id_col=id_col, text_col=text_col)])
 
 
 _SPANS = "doc_id {id}, spans array<struct<kind string, start int, end int, by_pattern boolean>>"

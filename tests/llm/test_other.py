@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.personal_data import KINDS, Tagger, all_spans, find_personal_data, pattern_spans, redact, respelled, train_tagger
+from riskloom.llm.personal_data import KINDS, Tagger, all_spans, find_personal_data, pattern_spans, redact, respelled, train_tagger, training_places
 from riskloom.llm.pieces import Pieces, decode_pieces, encode_pieces, load_pieces
 from riskloom.llm.top_k import top_k
 from riskloom.llm.url_rules import UrlRule, alias_links, judge_urls
@@ -156,6 +156,15 @@ def test_addresses_are_found_in_any_case_and_in_words(tagger):
     assert [t for t, (base, added) in zip(clean, all_spans(clean, tagger), strict=True) if base + added] == []
 
 
+def test_training_places_hold_each_kind_however_rare(spark):
+    # numbers before the made-up data, and many texts with numbers only
+    texts = [f"{'in 2019 it works ' * 60}{text}" for text in PRIVATE] + [f"room {i} of 9" for i in range(3_000)]
+    places = training_places(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), per_kind=2, others=50)
+    kinds = [kind for kind, _ in places]
+    assert {kind: kinds.count(kind) for kind in (*KINDS, "none")} == {"email": 2, "ip": 2, "card": 2, "phone": 2, "none": 50}
+    assert all(kind in [s.kind for s in pattern_spans(part)] for kind, part in places if kind != "none")
+
+
 def test_personal_data_in_odd_rows(spark, tagger):
     texts = [None, "", PRIVATE[0], "a " * 5_000 + PRIVATE[3], PRIVATE[0], "7" * 5_000]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
