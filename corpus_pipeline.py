@@ -45,7 +45,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Draw each source's share of words; a document drawn twice gives two rows."""
+    """Draw each source's share of words; each unbroken passage drawn is a row."""
     return _sized(mixed_texts(docs, SOURCE_WEIGHTS))
 
 

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from .tables import SPACES, written
 
@@ -145,27 +145,27 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, mo
 _WORD = re.compile(f"[^{SPACES}]+")
 
 
-def _cut(text: str, runs: np.ndarray) -> str:
-    """The words of ``text`` in ``runs`` of (first, last); neighbouring runs stay joined as they were."""
+def _cut(text: str, runs: np.ndarray) -> list[str]:
+    """The passages of ``text`` in ``runs`` of (first, last); neighbouring runs are one passage, as it stands."""
     words, out, runs = [m.span() for m in _WORD.finditer(text)], [], sorted((r["first"], r["last"]) for r in runs)
     if runs[0][0] == 0 and runs[-1][1] == len(words) and sum(b - a for a, b in runs) == len(words):
-        return text
+        return [text]
     for first, last in runs:
         if out and out[-1][1] == first:
             out[-1][1] = last
         else:
             out.append([first, last])
-    return "\n".join(text[words[a][0]:words[b - 1][1]] for a, b in out)
+    return [text[words[a][0]:words[b - 1][1]] for a, b in out]
 
 
-@F.pandas_udf(StringType())
+@F.pandas_udf(ArrayType(StringType()))
 def _cut_texts(texts: pd.Series, runs: pd.Series) -> pd.Series:
     return pd.Series([_cut(t, r) for t, r in zip(texts, runs, strict=True)], dtype=object)
 
 
 def mixed_texts(docs: DataFrame, weights: tuple[float, ...], text_col: str = "text", **options) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: a row for each document and pass
-    in which the mix takes some of its words, holding those words.  ``options`` as in
+    """The mix itself, with the columns of ``docs``: a row for each unbroken
+    passage that the mix takes from a document in one pass.  ``options`` as in
     :func:`plan_mix`; documents are known by all their columns, so none may be a map."""
     own = F.struct(*[F.xxhash64(c).alias(c) if c == text_col else F.col(c) for c in docs.columns])
     keyed = docs.withColumn("_own", own)
@@ -173,4 +173,4 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...], text_col: str = "te
     runs = taken.groupBy("source_no", "start", "pass").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
     drawn = placed.where("size > 0").join(runs, ["source_no", "start"]).select(F.col("doc_id").alias("_own"), "_runs")
     # repeated rows are drawn one by one, and their text is needed once
-    return (keyed.dropDuplicates(["_own"]).join(drawn, "_own").withColumn(text_col, _cut_texts(text_col, "_runs")).select(*docs.columns))
+    return (keyed.dropDuplicates(["_own"]).join(drawn, "_own").withColumn(text_col, F.explode(_cut_texts(text_col, "_runs"))).select(*docs.columns))

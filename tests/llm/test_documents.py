@@ -170,6 +170,13 @@ def test_mixed_texts_hold_the_drawn_words(docs):
     assert abs(sum(len(re.findall(r"[^\x20\x09-\x0D]+", r["text"])) for r in rows) - words) <= 0.1 * words
 
 
+def test_mixed_texts_are_unbroken_passages(spark):
+    long = {i: " ".join(f"w{i}_{n}" for n in range(3_000)) for i in range(6)}
+    table = spark.createDataFrame([(i, text, f"s{i % 3}") for i, text in long.items()], "doc_id long, text string, source string")
+    rows = mixed_texts(table, (3, 1, 2), share=0.7).collect()
+    assert len(rows) > len(long) and all(r["text"] in long[r["doc_id"]] for r in rows)
+
+
 def test_mixing_parts():
     import numpy as np
 
