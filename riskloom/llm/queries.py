@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,12 @@ from .personal_data import KINDS, find_personal_data, tagger_for
 from .pieces import decode_pieces, encode_pieces
 from .near_duplicates import near_duplicates as link_near_duplicates
 from .quality import RULES, ledger, passes
+from .tables import written
 from .token_counts import count_tokens
 from .token_frames import read_frames, write_frames
 from .top_k import top_k
 from .url_rules import UrlRule, alias_links, judge_urls
+from .vector_codes import compress
 from ..session import unique_dir
 
 TOKEN_LIMIT = 512
@@ -120,3 +123,14 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
     counts = [F.size(F.array_remove(F.transform(base, lambda s: s["kind"] == kind), False)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector as 16 codebook indexes, its error, and the error summed over its label."""
+    coded, books = compress(_table(spark, source_dir, "embeddings"))
+    coded = written(coded, "vector_codes")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.array_join(F.transform("entries", lambda e: F.lpad(F.hex(e), 2, "0")), "")).alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
