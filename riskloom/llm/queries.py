@@ -14,6 +14,7 @@ from .personal_data import KINDS, find_personal_data, tagger_for
 from .pieces import decode_pieces, encode_pieces
 from .near_duplicates import near_duplicates as link_near_duplicates
 from .quality import RULES, ledger, passes
+from .source_audit import source_divergence
 from .tables import written
 from .token_counts import count_tokens
 from .token_frames import read_frames, write_frames
@@ -134,3 +135,8 @@ def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", F.lower(F.array_join(F.transform("entries", lambda e: F.lpad(F.hex(e), 2, "0")), "")).alias("code"),
         "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and which terms mark each source."""
+    return source_divergence(_table(spark, source_dir, "documents"))
