@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .gram_join import gram_join
 from .licenses import scan_licenses
 from .mixing import plan_mix
 from .personal_data import KINDS, find_personal_data, tagger_for
@@ -140,3 +141,8 @@ def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far apart the sources of each language are, and which terms mark each source."""
     return source_divergence(_table(spark, source_dir, "documents"))
+
+
+def similar_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents whose four-word shingles agree by 85 percent or more."""
+    return gram_join(_table(spark, source_dir, "documents"), percent=85)
