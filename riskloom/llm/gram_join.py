@@ -38,9 +38,12 @@ WORDS = 4
 SAMPLE = 64
 # Chance that the samples of two linked sets have too few grams in common.
 MISSED = 1e-10
+# A pair of blocks fits the 16 bits that number an index's sets.
 LIST_BLOCK = 20_000
-FAMILY_GRAMS, FAMILY_BLOCK = 1_000_000, 20_000
+FAMILY_GRAMS, FAMILY_BLOCK = 500_000, 4_000
 PROBES = 1 << 20
+# What a binary search costs against merging one entry of a list, for each halving.
+PROBE_COST = 0.5
 
 
 def sampled_overlap(percent: int) -> int:
@@ -64,6 +67,7 @@ class GramIndex:
         self.grams = np.split(codes, np.cumsum(sizes)[:-1])
         # entries sorted by gram, then by set: list after list in one array
         self.entries = np.sort(codes * np.int64(self.n) + np.repeat(np.arange(self.n), sizes))
+        self.members = (self.entries % self.n).astype(np.uint16)  # a stable sort of 16 bits takes linear time
         self.starts = np.searchsorted(self.entries, np.arange(len(values) + 1) * np.int64(self.n))
 
     def search(self, i: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,12 +75,11 @@ class GramIndex:
         grams = self.grams[i]
         lengths = self.starts[grams + 1] - self.starts[grams]
         grams = grams[np.argsort(-lengths, kind="stable")]
-        aside = min(least - 1, int(least / (0.0085 * log2(lengths.max() + 1) + 1)))
+        aside = min(least - 1, int(least / (PROBE_COST * log2(lengths.max() + 1) + 1)))
         short = grams[aside:]
-        runs = [self.entries[a:b] - g * self.n for g, a, b in zip(short, self.starts[short], self.starts[short + 1], strict=True)]
-        merged = np.sort(np.concatenate(runs), kind="stable")  # merges the sorted runs
+        merged = np.sort(np.concatenate([self.members[a:b] for a, b in zip(self.starts[short], self.starts[short + 1], strict=True)]), kind="stable")
         first = np.flatnonzero(np.append(True, merged[1:] != merged[:-1]))
-        found, count = merged[first], np.diff(np.append(first, len(merged)))
+        found, count = merged[first].astype(np.int64), np.diff(np.append(first, len(merged)))
         at = 0
         while True:
             able = count + (aside - at) >= least
