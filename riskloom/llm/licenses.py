@@ -145,6 +145,9 @@ _VARYING = [
 # What something is licensed under; "would be" or "not licensed under" says nothing.
 _UNDER = (r"^(?!(?:none|nothing|neither|whether|if|no) )(?:(?:.* )?(?:is|are|s)(?: (?:also|now|hereby|freely|dual|free software|open source|made))* |dual |made )?"
           r"(?:(?:licen[sc]ed|released|distributed|available|published|provided|covered|governed) (?:under|by)|spdx licen[sc]e identifier) (.*)$")
+# In a longer sentence than the known ones, the words around what says so.
+_NEAR = (r"(?is)(?<!\S)(?:\S+\s+){0,12}?(?:licen[sc]ed|released|distributed|available|published|provided|covered|governed)\W+(?:under|by)\b.{0,400}(?!\S)"
+         r"|spdx\W+licen[sc]e\W+identifier.{0,400}(?!\S)")
 _FORMS = "|".join(sorted((form for forms in TITLES.values() for form in forms), key=lambda form: (-len(form), form)))
 _TITLE = rf"(?:^|\G |\b(?:or|and|of|both|either) )({_FORMS})\b(?! (?:[0-9]|style|like|type|compatible|based))"
 
@@ -186,9 +189,11 @@ def _in_order(names: Column, wanted: list[str]) -> Column:
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, sentences, licenses)`` for each row: the known sentences in text
     order, each once for each time it occurs, and the sorted licences whose
-    rules hold.  Both are empty for null, empty and other texts."""
+    rules hold.  Both are empty for null, empty and other texts.  Of a sentence far longer
+    than any known one, the passages that say what something is licensed under are read."""
     longest = max(map(len, SENTENCES.values()))
-    parts = F.filter(F.split("text", _ENDS), lambda s: (F.length(s) <= 4 * longest) & s.rlike(_HINTS))
+    parts = F.filter(F.split("text", _ENDS), lambda s: s.rlike(_HINTS))
+    parts = F.flatten(F.transform(parts, lambda s: F.when(F.length(s) <= 4 * longest, F.array(s)).otherwise(F.regexp_extract_all(s, F.lit(_NEAR), F.lit(0)))))
     known = F.when(F.col("text").rlike(_HINTS), F.flatten(F.transform(parts, _known)))
     found = texts_of(docs, id_col, text_col).select("doc_id", F.coalesce(known, F.array().cast("array<string>")).alias("sentences"))
     alone = F.transform("sentences", lambda name: F.try_element_at(_map(ENOUGH), name))

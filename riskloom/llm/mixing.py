@@ -2,8 +2,8 @@
 
 Each source's documents, in pseudorandom order, are packed into blocks of a
 fixed number of words.  Every output shard draws how many blocks it takes from
-each source; the draws are multinomial over what the sources still owe, so all
-shards together meet the targets.  A drawn slot maps to a block through a
+each source: a source's blocks fall on the shards at random, so the counts within a
+shard are multinomial, and all shards together meet the targets.  A drawn slot maps to a block through a
 pseudorandom permutation of the source's block numbers, so a source repeats a
 block only after it has given all of them.
 """
@@ -11,9 +11,11 @@ block only after it has given all of them.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
@@ -21,7 +23,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 from .tables import SPACES, written
 
 BLOCK_WORDS = 64
-SHARD_BLOCKS = 1 << 18
+SHARD_BLOCKS = 1 << 12  # about, in the mean
 BUCKET_DOCS = 5_000
 SLOT_RUN = 10_000
 
@@ -45,17 +47,32 @@ def source_targets(sizes: list[int], weights: list[float], total: float, most: f
     return targets
 
 
-def shard_counts(owed: list[int], shard: int, seed: int) -> list[list[int]]:
-    """Blocks that each shard takes from each source; columns sum to ``owed``."""
-    rng, left, out = np.random.default_rng(seed), np.array(owed, dtype=np.int64), []
-    while left.sum() > shard:
-        take = np.zeros_like(left)
-        while (short := shard - take.sum()) > 0:
-            room = left - take
-            take += np.minimum(rng.multinomial(short, room / room.sum()), room)
-        out.append(take.tolist())
-        left -= take
-    return [*out, left.tolist()]
+def shard_counts(owed: list[int], shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many blocks of each source earlier shards take, and how many this one takes.
+
+    The shards are halved again and again, each time with a binomial draw of the
+    blocks that go to the first half.  Any task can thus work out any shard."""
+    given, left, low, high = np.zeros(len(owed), np.int64), np.array(owed, np.int64), 0, shards
+    while high - low > 1:
+        middle = (low + high) // 2
+        first = np.random.default_rng([seed, low, high]).binomial(left, (middle - low) / (high - low))
+        if shard < middle:
+            left, high = first, middle
+        else:
+            given, left, low = given + first, left - first, middle
+    return given, left
+
+
+def _drawn(owed: list[int], blocks: list[int], shards: int, seed: int):
+    """A row for each source that a shard takes blocks from."""
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for shard in batch.column("id").to_pylist():
+                given, n = shard_counts(owed, shards, shard, seed)
+                rows += [{"shard": shard, "source_no": i, "given": int(given[i]), "n": int(n[i]), "blocks": blocks[i]} for i in np.flatnonzero(n).tolist()]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("shard", pa.int64()), ("source_no", pa.int32()), ("given", pa.int64()), ("n", pa.int64()), ("blocks", pa.int64())]))
+    return drawn
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -82,7 +99,7 @@ def _permuted(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:
     return pd.Series(permuted(index.to_numpy(), size.to_numpy(), key.to_numpy()))
 
 
-def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, most: float = 2.0, seed: int = 17,
+def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, most: float = 2.0, seed: int = 17, shard_blocks: int = SHARD_BLOCKS,
              id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
     """Two tables: the documents with their sources' targets, and what the mix takes.
 
@@ -92,7 +109,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, mo
     over a source, the mix takes words ``first`` to ``last`` (exclusive) of that row.
 
     Sources in code point order, null last, get ``weights`` in turn; together
-    they give ``share`` times all words.  ``most`` is a whole number.  A document
+    they give ``share`` times all words, in shards of about ``shard_blocks`` blocks.  ``most`` is a whole number.  A document
     without words has size 0 and is never taken.
     """
     spark = docs.sparkSession
@@ -121,12 +138,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, mo
     placed = written(dealt.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0))).join(offsets, ["source_no", "bucket"])
                      .select("doc_id", "source", "size", "source_size", "target", "source_no", (F.col("offset") + F.col("before")).alias("start")), "mixing")
 
-    rows, given = [], [0] * len(found)
-    for shard, counts in enumerate(shard_counts(owed, SHARD_BLOCKS, seed) if found else []):
-        for i, n in enumerate(counts):
-            rows += [(shard, i, given[i], n, blocks[i])] if n else []
-            given[i] += n
-    drawn = spark.createDataFrame(rows, "shard int, source_no int, given long, n long, blocks long")
+    shards = -(-sum(owed) // shard_blocks)
+    drawn = spark.range(shards).mapInArrow(_drawn(owed, blocks, shards, seed), "shard long, source_no int, given long, n long, blocks long")
     runs = drawn.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(SLOT_RUN))).alias("run")).repartition("source_no", "shard", "run")
     slots = runs.select("shard", "source_no", "blocks", F.explode(F.sequence(
         F.col("given") + F.col("run"), F.col("given") + F.least(F.col("run") + SLOT_RUN, "n") - 1)).alias("slot"))
@@ -136,7 +149,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, mo
     end = F.col("start") + F.col("size")
     pieces = placed.where("size > 0").select("source_no", "start", end.alias("end"), F.explode(F.sequence(
         F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
-    return placed, pieces.join(taken, ["source_no", "block"]).select(
+    # the drawn blocks grow with the corpus, though they come from a short table: no broadcast
+    return placed, pieces.join(taken.hint("merge"), ["source_no", "block"]).select(
         "source_no", "start", "pass", "shard", "block",
         (F.greatest("start", F.col("block") * BLOCK_WORDS) - F.col("start")).alias("first"),
         (F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.col("start")).alias("last"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from .top_k import top_k
 from .url_rules import UrlRule, alias_links, judge_urls
 from .vector_codes import compress
 from ..session import unique_dir
+from ..sources import store
 
 TOKEN_LIMIT = 512
 END_ID = 2
@@ -55,8 +57,8 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents' token ids to seekable files and check what they hold."""
     # a URI: executors may write to any store that the shared folder lies in
-    folder = unique_dir(spark, "token_files")
-    folder = folder if ":" in folder else f"file://{os.path.abspath(folder)}"
+    files_at, path = store._fs(spark, unique_dir(spark, "token_files"))
+    folder = re.sub("^file:/+", "file:///", files_at.makeQualified(path).toString())
     files = write_frames(_table(spark, source_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"), END_ID)
     return read_frames(files, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -22,8 +22,8 @@ from .tables import texts_of
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Characters that every Unicode version classes alike; other words take the library's own path.
 _SETTLED = regex.compile("[\n -~¡-ɏ]*")
-# A space is a cut unless white space stands on both sides of it.
-_UNSURE = regex.compile(r"\s \s")
+# A space is a cut unless white space stands before it, and white space or the end after it.
+_UNSURE = regex.compile(r"\s (?:\s|\Z)")
 _SURE_CUT = regex.compile(r"(?<=\S)(?= )")
 
 

@@ -52,18 +52,27 @@ def page_key(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1))
 
 
+def resolved(url: Column) -> Column:
+    """``url`` without ``.`` and ``..`` in its path."""
+    start, path, rest = (F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)([^?#]*)(.*)$", i) for i in (1, 2, 3))
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done).when(
+        step == "..", F.when(F.size(done) > 1, F.slice(done, 1, F.size(done) - 1)).otherwise(done)).otherwise(F.concat(done, F.array(step))))
+    end = F.when(path.rlike(r"/\.\.?$"), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(start, F.array_join(steps, "/"), end, rest)).otherwise(url)
+
+
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(page, other)`` for each page whose HTML names a canonical address or
     refreshes to another one.  Relative addresses stay on the page's host."""
     named = [F.regexp_extract(F.coalesce(F.col(html_col), F.lit("")), p, 1) for p in (CANONICAL, REFRESH)]
     links = (pages.where(F.col(url_col).contains("://")).select(F.col(url_col).alias("url"), F.explode(F.array(*named)).alias("to"))
-             .where("to != ''"))
+             .withColumn("to", F.regexp_replace("to", "&(?:amp|#38|#x26);", "&")).where("to != ''"))
     site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
     scheme = F.regexp_extract("url", r"(?s)^(.*?:)//", 1)
     folder = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/|))", 1)
     to = (F.when(F.col("to").contains("://"), F.col("to")).when(F.col("to").startswith("//"), F.concat(scheme, "to"))
           .when(F.col("to").startswith("/"), F.concat(site, "to")).otherwise(F.concat(F.rtrim(folder, F.lit("/")), F.lit("/"), "to")))
-    return links.select(page_key(F.col("url")).alias("page"), page_key(to).alias("other"))
+    return links.select(page_key(F.col("url")).alias("page"), page_key(resolved(to)).alias("other"))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], links: DataFrame | None = None,

@@ -9,6 +9,7 @@ import zlib
 from array import array
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +115,19 @@ def test_token_counts_match_the_library(docs, no_docs):
     assert count_tokens(no_docs, path).count() == 0
 
 
+def test_spaces_at_the_end_are_one_pre_token(spark, tmp_path):
+    from tokenizers import Tokenizer, decoders, models, pre_tokenizers
+
+    letters = sorted(pre_tokenizers.ByteLevel.alphabet())
+    model = Tokenizer(models.BPE({t: i for i, t in enumerate([*letters, "ĠĠ"])}, [("Ġ", "Ġ")]))
+    model.pre_tokenizer, model.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
+    path = str(tmp_path / "spaces.json")
+    model.save(path)
+    texts = ["a  ", "a ", "  ", "a  b", "a   b  ", "a \n  ", "a  \n"]
+    got = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in got} == {i: len(model.encode(t).ids) for i, t in enumerate(texts)}
+
+
 def test_token_files_hold_the_library_s_ids_in_id_order(docs, no_docs, tmp_path):
     path, folder = tokenizer("word_bpe_49k.json"), f"file://{tmp_path}/tokens"
     files = write_frames(docs, folder, path, 2)
@@ -159,6 +173,16 @@ def test_mix_meets_targets_without_overuse(docs, no_docs):
     assert sorted(map(str, again.collect())) == sorted(map(str, taken.collect()))
 
 
+def test_mix_of_many_shards_takes_what_one_shard_takes(docs):
+    def blocks(shard_blocks: int) -> tuple[int, list]:
+        taken = plan_mix(docs, (3, 1, 2), shard_blocks=shard_blocks)[1]
+        rows = taken.select("shard", "source_no", "pass", "block", "start").collect()
+        return len({r["shard"] for r in rows}), sorted((r["source_no"], r["pass"], r["block"], r["start"]) for r in rows)
+
+    (one, whole), (many, parts) = blocks(1 << 20), blocks(10)
+    assert one == 1 and many > 5 and whole == parts
+
+
 def test_mixed_texts_hold_the_drawn_words(docs):
     whole = {(r["doc_id"], w) for r in docs.collect() for w in re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")}
     mixed = mixed_texts(docs, (3, 1, 2))
@@ -178,11 +202,13 @@ def test_mixed_texts_are_unbroken_passages(spark):
 
 
 def test_mixing_parts():
-    import numpy as np
-
     assert source_targets([100, 100, 100], [1, 1, 10], 450, 2) == [125.0, 125.0, 200.0]
-    counts = shard_counts([70, 5, 0, 200], 50, 1)
-    assert [sum(c) for c in zip(*counts)] == [70, 5, 0, 200] and all(sum(c) == 50 for c in counts[:-1])
+    before, sizes = np.zeros(4, np.int64), []
+    for shard in range(7):
+        given, n = shard_counts([7_000, 500, 0, 20_000], 7, shard, 1)
+        assert np.array_equal(given, before)
+        before, sizes = before + n, [*sizes, n.sum()]
+    assert before.tolist() == [7_000, 500, 0, 20_000] and max(sizes) < 1.1 * min(sizes)
     for n in (1, 2, 3, 100, 1_025):
         out = permuted(np.arange(n), np.full(n, n), np.full(n, 7))
         assert sorted(out.tolist()) == list(range(n))
@@ -201,6 +227,12 @@ def test_license_rules_need_their_sentences_in_order(spark, no_docs):
     assert scan_licenses(no_docs).count() == 0
 
 
+def test_license_line_is_found_however_long_its_sentence(spark):
+    prose = "some words of prose " * 2_500
+    texts = [f"{prose}and this project is licensed under the MIT License.", f"This project is licensed under the MIT License, and {prose}", f"{prose}license {prose}"]
+    assert licenses_of(spark, texts) == [["MIT"], ["MIT"], []]
+
+
 APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License.
 You may obtain a copy of the License at

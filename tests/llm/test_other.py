@@ -49,6 +49,17 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     assert judge_urls(table.limit(0), rules, alias_links(table.limit(0))).count() == 0
 
 
+def test_aliases_are_found_behind_entities_and_dot_segments(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://a.net/x/y/page?n=1", link.format("../../bad/p?a=1&amp;b=2")), (2, "http://a.net/bad/p?a=1&b=2", None),
+             (3, "http://b.net/q", link.format("http://a.net/./x/.././../bad/p?a=1&#38;b=2")), (4, "http://a.net/x/page", link.format("..")), (5, "http://c.net/", None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rules = [UrlRule("block", "a.net", "/bad/")]
+    blocked = {r["page_id"] for r in judge_urls(table, rules, alias_links(table)).where("verdict = 'block'").collect()}
+    assert blocked == {1, 2, 3}
+    assert ("a.net/x/page", "a.net/") in {tuple(r) for r in alias_links(table).collect()}
+
+
 def test_top_k_matches_scoring_every_row(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.standard_normal(8)]) for i in range(400)] + [(400 + i, [1.0] * 8) for i in range(60)]
