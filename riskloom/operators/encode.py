@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
+from ..sources.fitted import Part, fresh
 from .joins import bounded_broadcast
 
 VOCABULARY_LIMIT = 10_000
@@ -55,9 +56,9 @@ def apply_codes(df: DataFrame, vocab: DataFrame, cols: list[str], null_code: int
         for c in df.columns])
 
 
-def factorize(df: DataFrame, cols: list[str], order: str) -> DataFrame:
-    """Codes 0, 1, ... by first appearance under ``order``; null is -1."""
-    return apply_codes(df, fit_first_appearance(df, cols, order, start=0), cols, null_code=-1)
+def factorize(df: DataFrame, cols: list[str], order: str, part: Part = fresh) -> DataFrame:
+    """Codes 0, 1, ... by first appearance under ``order`` (fitted part ``factors``); null is -1."""
+    return apply_codes(df, part("factors", lambda: fit_first_appearance(df, cols, order, start=0)), cols, null_code=-1)
 
 
 def safe_name(name: str) -> str:
@@ -80,10 +81,11 @@ def one_hot_names(col: str, values: list[str], null_indicator: bool) -> list[tup
     return out
 
 
-def fit_one_hot(df: DataFrame, cols: list[str], limit: int = VOCABULARY_LIMIT) -> dict[str, list[str]]:
-    """Distinct values per column (sorted), from one distributed pass.  A column
-    with more than ``limit`` values would give as many columns and is refused."""
-    vals = long_values(df, cols).where(F.col("value").isNotNull()).distinct().transform(stored)
+def fit_one_hot(df: DataFrame, cols: list[str], limit: int = VOCABULARY_LIMIT, part: Part = fresh,
+                part_name: str = "one_hot") -> dict[str, list[str]]:
+    """Distinct values per column (sorted), from one distributed pass; the fitted part
+    ``part_name``.  A column with more than ``limit`` values would give as many columns and is refused."""
+    vals = part(part_name, lambda: long_values(df, cols).where(F.col("value").isNotNull()).distinct()).transform(stored)
     wide = [r["column_name"] for r in vals.groupBy("column_name").count().where(F.col("count") > limit).collect()]
     if wide:
         raise ValueError(f"more than {limit} values to one-hot encode in {sorted(wide)}")

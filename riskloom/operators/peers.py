@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import stat
+from ..sources.fitted import Part, fresh
 from .joins import bounded_broadcast
 from .quantiles import exact_quantiles
 
@@ -30,9 +31,10 @@ def _gid(all_keys: list[str], keys: list[str]) -> int:
     return sum((0 if k in keys else 1) << (n - 1 - j) for j, k in enumerate(all_keys))
 
 
-def peer_stats(df: DataFrame, specs: list[PeerSpec], name=peer_name) -> DataFrame:
+def peer_stats(df: DataFrame, specs: list[PeerSpec], name=peer_name, part: Part = fresh, part_name: str = "peers") -> DataFrame:
     """``df`` plus one column per (key set, column, statistic) in ``specs``,
-    named by ``name(col, keys, stat)``.  Medians are exact."""
+    named by ``name(col, keys, stat)``.  Medians are exact.  The groups' statistics are
+    the fitted parts ``part_name`` and ``part_name_medians``."""
     all_keys = []
     for keys, _ in specs:
         for k in keys:
@@ -47,9 +49,8 @@ def peer_stats(df: DataFrame, specs: list[PeerSpec], name=peer_name) -> DataFram
     if pairs:
         exprs = [stat("sum_or_null" if s == "sum" else s, c).cast("double").alias(f"_{c}__{s}") for c, s in pairs]
         sets = [list(k) for k, items in merged.items() if any(s != "median" for _, s in items)]
-        table = df.groupingSets([[F.col(k) for k in keys] for keys in sets], *all_keys).agg(
-            F.grouping_id().alias("_gid"), *exprs)
-        table = bounded_broadcast(table)
+        table = bounded_broadcast(part(part_name, lambda: df.groupingSets(
+            [[F.col(k) for k in keys] for keys in sets], *all_keys).agg(F.grouping_id().alias("_gid"), *exprs)))
         for keys_t, items in merged.items():
             keys = list(keys_t)
             wanted = [(c, s) for c, s in items if s != "median"]
@@ -64,7 +65,7 @@ def peer_stats(df: DataFrame, specs: list[PeerSpec], name=peer_name) -> DataFram
         members = df.select(F.explode(F.array(*[
             F.struct(F.lit(i).alias("_i"), _key_text(keys).alias("_key"), F.col(c).cast("double").alias("_x"))
             for i, (keys, c) in enumerate(medians)])).alias("_m")).select("_m.*")
-        table = bounded_broadcast(exact_quantiles(members, ["_i", "_key"], "_x", [0.5], out="_median"))
+        table = bounded_broadcast(part(f"{part_name}_medians", lambda: exact_quantiles(members, ["_i", "_key"], "_x", [0.5], out="_median")))
         for i, (keys, c) in enumerate(medians):
             sub = table.where(F.col("_i") == i).select("_key", F.col("_median").alias(name(c, keys, "median")))
             out = out.withColumn("_key", _key_text(keys)).join(sub, "_key", "left").drop("_key")
@@ -80,11 +81,11 @@ def _key_text(keys: list[str]) -> Column:
 
 
 def peer_residuals(df: DataFrame, specs: list[PeerSpec], name=peer_name,
-                   keep_stats: bool = False) -> DataFrame:
+                   keep_stats: bool = False, part: Part = fresh) -> DataFrame:
     """Member minus peer statistic (``<name>_diff``) and its absolute value
     (``<name>_abs_diff``) for the min, mean, median and max statistics; other
     statistics are kept as plain peer values only when ``keep_stats``."""
-    with_stats = peer_stats(df, specs, name)
+    with_stats = peer_stats(df, specs, name, part)
     cols = [F.col(c) for c in df.columns]
     for keys, items in specs:
         for c, s in items:

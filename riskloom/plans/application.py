@@ -20,6 +20,7 @@ from ..operators.ranking import global_rank
 from ..operators.rowwise import row_kurtosis, row_null_count, row_stat
 from ..session import work_dir, stored
 from ..sources.feature_store import FeatureStore
+from ..sources.fitted import Part, fresh
 from ..sources.tables import applications, read_table
 
 EXT = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
@@ -175,15 +176,19 @@ def life_stage_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- peer residuals
 
-def peer_group_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each applicant against its (education, gender) peers, long form."""
-    apps = sentinel_to_null(applications(spark, source_dir),
+def education_gender_residuals(apps: DataFrame, part: Part = fresh) -> DataFrame:
+    """Each applicant against its (education, gender) peers."""
+    apps = sentinel_to_null(apps,
                             {"CODE_GENDER": ["XNA"], "DAYS_EMPLOYED": [365243], "DAYS_LAST_PHONE_CHANGE": [0]})
     spec = [(["NAME_EDUCATION_TYPE", "CODE_GENDER"], _RECENCY_FULL)]
     cols = ["SK_ID_CURR", "NAME_EDUCATION_TYPE", "CODE_GENDER", *PEER_COLUMNS]
-    wide = peer_residuals(apps.select(*cols), spec)
-    features = [c for c in wide.columns if c not in cols]
-    return to_long(wide.select("SK_ID_CURR", *features), ["SK_ID_CURR"], features)
+    wide = peer_residuals(apps.select(*cols), spec, part=part)
+    return wide.select("SK_ID_CURR", *[c for c in wide.columns if c not in cols])
+
+
+def peer_group_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each applicant against its (education, gender) peers, long form."""
+    return to_long(education_gender_residuals(applications(spark, source_dir)), ["SK_ID_CURR"])
 
 
 # --------------------------------------------------------------- generations
@@ -192,21 +197,22 @@ RECENCY_SENTINELS = {"CODE_GENDER": ["XNA"], "DAYS_LAST_PHONE_CHANGE": [0], "DAY
                      "NAME_FAMILY_STATUS": ["Unknown"], "ORGANIZATION_TYPE": ["XNA"]}
 
 
-def recency_application(apps: DataFrame) -> DataFrame:
+def recency_application(apps: DataFrame, part: Part = fresh) -> DataFrame:
     """Second-generation applicant block: cleaning, the 28 row features and
     332 peer residuals over nine key sets (peer statistics not kept)."""
     clean = sentinel_to_null(apps, RECENCY_SENTINELS)
     with_rows = clean.select("*", *row_feature_columns())
-    return peer_residuals(with_rows, RECENCY_PEERS)
+    return peer_residuals(with_rows, RECENCY_PEERS, part=part)
 
 
 def application_features_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     return recency_application(applications(spark, source_dir))
 
 
-def classic_application(apps: DataFrame, nan_as_category: bool = False) -> DataFrame:
+def classic_application(apps: DataFrame, nan_as_category: bool = False, part: Part = fresh) -> DataFrame:
     """First-generation applicant block: cleaning, ratios, flag statistics,
     score deviations, 75 peer statistics, binary codes and one-hot columns."""
+    spark = apps.sparkSession
     c = F.col
     clean = sentinel_to_null(apps, {"CODE_GENDER": ["XNA"], "DAYS_LAST_PHONE_CHANGE": [0],
                                     "DAYS_EMPLOYED": [365243]})
@@ -247,16 +253,18 @@ def classic_application(apps: DataFrame, nan_as_category: bool = False) -> DataF
     )
     feats = feats.transform(stored)
     # squared deviations: missing cells take that column's median
-    meds = column_medians(feats, [f"{e}_VAR" for e in EXT])
-    feats = feats.withColumns({k: F.coalesce(c(k), F.lit(v)) for k, v in meds.items() if v is not None})
+    medians = part("score_medians", lambda: spark.createDataFrame(
+        list(column_medians(feats, [f"{e}_VAR" for e in EXT]).items()), "column_name string, median double"))
+    feats = feats.withColumns({r["column_name"]: F.coalesce(c(r["column_name"]), F.lit(r["median"]))
+                               for r in medians.collect() if r["median"] is not None})
     # organisation median income, attached by organisation type (a broadcast
     # of one row per organisation, no join on the applicant key)
     feats = peer_stats(feats, [(["ORGANIZATION_TYPE"], [("AMT_INCOME_TOTAL", "median")])],
-                       name=lambda col, keys, s: "NEW_INC_BY_ORG")
-    feats = peer_stats(feats, CLASSIC_PEERS, name=classic_peer_name).transform(stored)
-    feats = factorize(feats, ["CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY"], order="SK_ID_CURR")
+                       name=lambda col, keys, s: "NEW_INC_BY_ORG", part=part, part_name="organisations")
+    feats = peer_stats(feats, CLASSIC_PEERS, name=classic_peer_name, part=part).transform(stored)
+    feats = factorize(feats, ["CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY"], order="SK_ID_CURR", part=part)
     cats = string_columns(feats)
-    encoded, _ = one_hot(feats, fit_one_hot(feats, cats), null_indicator=nan_as_category)
+    encoded, _ = one_hot(feats, fit_one_hot(feats, cats, part=part), null_indicator=nan_as_category)
     return encoded
 
 

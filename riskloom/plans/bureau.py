@@ -11,6 +11,7 @@ from ..operators.aggregate import recipe_columns, segment_columns, share_columns
 from ..operators.clean import range_to_null
 from ..operators.encode import fit_one_hot, one_hot
 from ..operators.joins import denormalize
+from ..sources.fitted import Part, fresh
 from ..sources.tables import applications, read_table
 
 BALANCE_STATUSES = ["C", "X", "0", "1", "2", "3", "4", "5"]
@@ -82,11 +83,11 @@ def bureau_features_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     return to_long(recency_bureau(read_table(spark, source_dir, "bureau")), ["SK_ID_CURR"])
 
 
-def classic_bureau(bureau: DataFrame, balance: DataFrame) -> DataFrame:
+def classic_bureau(bureau: DataFrame, balance: DataFrame, part: Part = fresh) -> DataFrame:
     """First-generation bureau block: balance months per credit, 27
     statistics each for all, active and closed credits, category shares."""
     cats = ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"]
-    vocab = fit_one_hot(bureau, cats)
+    vocab = fit_one_hot(bureau, cats, part=part, part_name="bureau_one_hot")
     bb = balance_rollup(balance, include_null=True)
     bb_shares = [c for c in bb.columns if c.startswith("STATUS_")]
     joined = bureau.join(bb, "SK_ID_BUREAU", "left")

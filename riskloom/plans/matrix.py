@@ -7,6 +7,8 @@ key; Spark shuffles each side once and the joins reuse that partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -14,46 +16,48 @@ from pyspark.sql.types import NumericType, StringType
 from ..operators.clean import string_columns
 from ..operators.encode import apply_codes, fit_first_appearance
 from ..operators.joins import assemble, prefix_columns
+from ..sources.fitted import FittedParts, Part, fresh
 from ..sources.tables import applications, read_table
 from . import bureau, card, installments, pos, previous
 from ..operators.clean import sentinel_to_null
 from .application import RECENCY_SENTINELS, auto_log, classic_application, feature_store, life_stage, recency_application
-from ..session import stored
+from ..session import stored, work_dir
 
 GENERATIONS = ("classic", "recency", "raw")
 
 
-def blocks(spark: SparkSession, source_dir: str, generation: str) -> tuple[DataFrame, list[DataFrame]]:
-    apps = applications(spark, source_dir)
-    def t(name):
-        return read_table(spark, source_dir, name)
+def histories_of(spark: SparkSession, source_dir: str, apps: DataFrame | None = None) -> Callable[[str], DataFrame]:
+    """Reads history tables, whole or only the rows of the applicants in ``apps``."""
+    def table(name: str) -> DataFrame:
+        rows = read_table(spark, source_dir, name)
+        if apps is None:
+            return rows
+        if name == "bureau_balance":
+            return rows.join(table("bureau").select("SK_ID_BUREAU"), "SK_ID_BUREAU", "left_semi")
+        return rows.join(apps.select("SK_ID_CURR"), "SK_ID_CURR", "left_semi")
+    return table
+
+
+def blocks(apps: DataFrame, t: Callable[[str], DataFrame], generation: str, part: Part = fresh) -> tuple[DataFrame, list[DataFrame]]:
+    """The applicants' own block and their history blocks; ``t`` reads a history table."""
     if generation == "classic":
-        spine = classic_application(apps)
-        parts = [bureau.classic_bureau(t("bureau"), t("bureau_balance")), previous.classic_previous(t("previous_application")),
-                 pos.classic_pos(t("pos_cash_balance")), installments.classic_installments(t("installments_payments")),
+        spine = classic_application(apps, part=part)
+        parts = [bureau.classic_bureau(t("bureau"), t("bureau_balance"), part), previous.classic_previous(t("previous_application"), part),
+                 pos.classic_pos(t("pos_cash_balance"), part), installments.classic_installments(t("installments_payments")),
                  card.classic_card(t("credit_card_balance"))]
-    elif generation == "recency":
-        spine = recency_application(apps)
-        # second-generation blocks share statistic names, so each is prefixed by its table
-        named = [("bureau__", bureau.recency_bureau(t("bureau"))),
-                 ("previous_application__", previous.recency_previous(t("previous_application"))),
-                 ("pos_cash__", pos.recency_pos(t("pos_cash_balance"))),
-                 ("installments__", installments.recency_installments(t("installments_payments"))),
-                 ("credit_card__", card.recency_card(t("credit_card_balance")))]
-        parts = [prefix_columns(block, prefix, keep=["SK_ID_CURR"]) for prefix, block in named]
-    elif generation == "raw":
-        # no hand-made applicant features: cleaned application columns plus the
-        # second-generation history blocks, as input for correlation studies
-        spine = sentinel_to_null(apps, RECENCY_SENTINELS)
-        named = [("bureau__", bureau.recency_bureau(t("bureau"))),
-                 ("previous_application__", previous.recency_previous(t("previous_application"))),
-                 ("pos_cash__", pos.recency_pos(t("pos_cash_balance"))),
-                 ("installments__", installments.recency_installments(t("installments_payments"))),
-                 ("credit_card__", card.recency_card(t("credit_card_balance")))]
-        parts = [prefix_columns(block, prefix, keep=["SK_ID_CURR"]) for prefix, block in named]
-    else:
+        return spine, parts
+    if generation not in GENERATIONS:
         raise ValueError(generation)
-    return spine, parts
+    # the raw generation has no hand-made applicant features: cleaned application
+    # columns plus the second-generation history blocks, as input for correlation studies
+    spine = recency_application(apps, part) if generation == "recency" else sentinel_to_null(apps, RECENCY_SENTINELS)
+    # second-generation blocks share statistic names, so each is prefixed by its table
+    named = [("bureau__", bureau.recency_bureau(t("bureau"))),
+             ("previous_application__", previous.recency_previous(t("previous_application"))),
+             ("pos_cash__", pos.recency_pos(t("pos_cash_balance"))),
+             ("installments__", installments.recency_installments(t("installments_payments"))),
+             ("credit_card__", card.recency_card(t("credit_card_balance")))]
+    return spine, [prefix_columns(block, prefix, keep=["SK_ID_CURR"]) for prefix, block in named]
 
 
 def constant_columns(df: DataFrame, cols: list[str]) -> list[str]:
@@ -63,28 +67,47 @@ def constant_columns(df: DataFrame, cols: list[str]) -> list[str]:
     return [c for i, c in enumerate(cols) if row[f"n{i}"] == 0 or (row[f"n{i}"] == row["n"] and row[f"mn{i}"] == row[f"mx{i}"])]
 
 
+def _encoded(wide: DataFrame, part: Part) -> DataFrame:
+    """String columns as codes, numbered from 1 by first appearance."""
+    cats = string_columns(wide)
+    if not cats:
+        return wide
+    vocab = part("codes", lambda: fit_first_appearance(wide, cats, order="SK_ID_CURR", start=1))
+    return apply_codes(wide, vocab, cats, null_code=0, unseen_code=-1)
+
+
 def build_matrix(spark: SparkSession, source_dir: str, generation: str = "classic",
                  drop: tuple[str, ...] = ()) -> DataFrame:
     """Spine + blocks, listed columns dropped, strings ordinal-encoded and
-    constant columns dropped."""
-    spine, parts = blocks(spark, source_dir, generation)
+    constant columns dropped.  What is fitted on the way is stored for :func:`late_rows`."""
+    fitted = FittedParts(spark, work_dir(spark, "fitted"))
+    spine, parts = blocks(applications(spark, source_dir), histories_of(spark, source_dir), generation, fitted)
     # each block is stored once, so the wide join plan reads stored rows
     # instead of re-deriving every block for each action below
     spine = spine.transform(stored)
     parts = [p.transform(stored) for p in parts]
     wide = assemble(spine, parts, "SK_ID_CURR")
-    wide = wide.drop(*[c for c in drop if c in wide.columns])
-    cats = string_columns(wide)
-    if cats:
-        vocab = fit_first_appearance(wide, cats, order="SK_ID_CURR", start=1)
-        wide = apply_codes(wide, vocab, cats, null_code=0, unseen_code=-1)
+    wide = _encoded(wide.drop(*[c for c in drop if c in wide.columns]), fitted)
     features = [f.name for f in wide.schema.fields if f.name not in ("SK_ID_CURR", "TARGET")
                 and isinstance(f.dataType, (NumericType, StringType))]
     wide = wide.transform(stored)
     const = set(constant_columns(wide, features))
+    fitted.publish(_stored_name(source_dir, generation))
     return wide.select("SK_ID_CURR", "TARGET", *[F.col(c).cast("double").alias(c) for c in features if c not in const])
 
 
+def late_rows(spark: SparkSession, source_dir: str, apps: DataFrame, features: list[str], generation: str = "classic") -> DataFrame:
+    """Matrix rows of applicants who need not have been there when the matrix was built.
+
+    ``apps`` has the columns of the application tables.  Statistics, codes and categories
+    come from the stored fit of this source's matrix, histories from the applicants' own rows."""
+    fitted = FittedParts.load(spark, work_dir(spark, "fitted"), _stored_name(source_dir, generation))
+    apps = apps.transform(stored)
+    spine, parts = blocks(apps, histories_of(spark, source_dir, apps), generation, fitted)
+    wide = _encoded(assemble(spine.transform(stored), [p.transform(stored) for p in parts], "SK_ID_CURR"), fitted)
+    return wide.select("SK_ID_CURR", *[F.col(c).cast("double").alias(c) for c in features])
+
+
 def matrix_name(generation: str) -> str:
     return f"matrix_{generation}"
 

@@ -9,6 +9,7 @@ from ..functions.safe import ratio
 from ..operators.aggregate import recipe_columns, to_long
 from ..operators.encode import fit_one_hot, one_hot
 from ..operators.history import latest_group_rows, latest_value, period_columns, rank_newest, slope_column
+from ..sources.fitted import Part, fresh
 from ..sources.tables import read_table
 
 PERIODS = {"all_installment_": None, "last_6_": 6, "last_12_": 12, "last_30_": 30}
@@ -56,10 +57,10 @@ def pos_features_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     return to_long(recency_pos(read_table(spark, source_dir, "pos_cash_balance")), ["SK_ID_CURR"])
 
 
-def classic_pos(pos: DataFrame) -> DataFrame:
+def classic_pos(pos: DataFrame, part: Part = fresh) -> DataFrame:
     """First-generation block: delays, time-decayed unpaid ratio, status
     shares and the row count."""
-    vocab = fit_one_hot(pos, ["NAME_CONTRACT_STATUS"])
+    vocab = fit_one_hot(pos, ["NAME_CONTRACT_STATUS"], part=part, part_name="pos_one_hot")
     p = pos.withColumn("TIME_DECAYED_UNPAYED_RATIO",
                        ratio(ratio("CNT_INSTALMENT_FUTURE", "CNT_INSTALMENT"),
                              F.pow(F.col("MONTHS_BALANCE").cast("double"), 2)))

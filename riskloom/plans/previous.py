@@ -10,6 +10,7 @@ from ..operators.aggregate import recipe_columns, segment_columns, to_long
 from ..operators.clean import sentinel_to_null, string_columns
 from ..operators.encode import fit_one_hot, one_hot
 from ..operators.history import latest_value, rank_newest
+from ..sources.fitted import Part, fresh
 from ..sources.tables import read_table
 
 NO_DATE = ["DAYS_FIRST_DRAWING", "DAYS_FIRST_DUE", "DAYS_LAST_DUE_1ST_VERSION", "DAYS_LAST_DUE", "DAYS_TERMINATION"]
@@ -84,11 +85,11 @@ def previous_features_recency(spark: SparkSession, source_dir: str) -> DataFrame
     return to_long(recency_previous(read_table(spark, source_dir, "previous_application")), ["SK_ID_CURR"])
 
 
-def classic_previous(prev: DataFrame) -> DataFrame:
+def classic_previous(prev: DataFrame, part: Part = fresh) -> DataFrame:
     """First-generation block: ratios, signed and decayed approval, 35
     statistics each for all, approved and refused applications, shares."""
     cats = string_columns(prev)
-    vocab = fit_one_hot(prev, cats)
+    vocab = fit_one_hot(prev, cats, part=part, part_name="previous_one_hot")
     p = sentinel_to_null(prev, {c: [365243] for c in NO_DATE})
     p = p.select("*", *approval_decay_columns())
     encoded, dummies = one_hot(p, vocab, null_indicator=True, keep_original=True)
