@@ -20,7 +20,7 @@ from ..sources.tables import applications, read_table
 from .application import BUILDING, EXT, SCORE_AND_BUILDING, feature_store
 from .imputation import standardize
 from .matrix import _stored_name, stored_matrix
-from .training import _features, _folds
+from .training import _features, training_folds
 from ..session import stored
 
 PREDICTORS = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "DAYS_BIRTH", "REGION_POPULATION_RELATIVE"]
@@ -210,7 +210,7 @@ def compare_variants(spark: SparkSession, source_dir: str, runs: int = 3) -> Dat
     rows = []
     for name, m in variants.items():
         labelled = m.where(F.col("TARGET").isNotNull())
-        aucs = [cross_validate(spark, labelled, _features(labelled), "TARGET", _folds(labelled, "TARGET", 300 + r),
+        aucs = [cross_validate(spark, labelled, _features(labelled), "TARGET", training_folds(labelled, "TARGET", 300 + r),
                                FAST, 300 + r).fold_auc["pooled"] for r in range(runs)]
         rows.append((name, float(sum(aucs) / len(aucs)),
                      float((sum((a - sum(aucs) / len(aucs)) ** 2 for a in aucs) / len(aucs)) ** 0.5)))
