@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .tables import written
 
-FIRST_LEVEL = 4  # bytes of the first prefixes; every level doubles them
+FIRST_LEVEL = 6  # bytes of the first prefixes; every level doubles them
 BITS = 1 << 25
 HELD_KEYS, CACHED_BYTES = 300_000, 64
 # Letters are A-Z, a-z and all characters beyond ASCII; only A-Z are lower-cased.
@@ -48,40 +48,49 @@ def _bits_of(prefixes: DataFrame) -> bytes:
     return table.tobytes()
 
 
+class _Keys(dict):
+    """What each term of a language counts for."""
+
+    def __init__(self, lang: bytes, key_of: Callable[[bytes, bytes], bytes | None]):
+        self.lang, self.key_of = lang, key_of
+
+    def __missing__(self, term: bytes) -> bytes | None:
+        if len(self) > HELD_KEYS:
+            self.clear()
+        key = self.key_of(self.lang, term)
+        if len(term) <= CACHED_BYTES:
+            self[term] = key
+        return key
+
+
 def _counted(keys: list[str], key_of: Callable[[bytes, bytes], bytes | None], per_document: bool):
     """Counts of the keys that ``key_of(lang, term)`` gives, for each value of the columns
     ``keys``: documents that hold the key, or all its occurrences."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        known: dict[tuple[bytes, bytes], bytes | None] = {}
+        counts: dict[tuple[bytes, ...], Counter] = {}
+        known: dict[bytes, _Keys] = {}
+        held = 0
 
-        def flushed() -> pa.RecordBatch:
-            groups, prefixes = [k[0] for k in counts], [k[1] for k in counts]
-            columns = {name: pa.array([g[i] for g in groups], pa.binary()) for i, name in enumerate(keys)}
-            return pa.RecordBatch.from_pydict({**columns, "prefix": pa.array(prefixes, pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+        def flushed() -> Iterator[pa.RecordBatch]:
+            for group, found in counts.items():
+                found.pop(None, None)
+                columns = {name: pa.repeat(pa.scalar(value, pa.binary()), len(found)) for name, value in zip(keys, group, strict=True)}
+                yield pa.RecordBatch.from_pydict({**columns, "prefix": pa.array(found.keys(), pa.binary()), "n": pa.array(found.values(), pa.int64())})
+            counts.clear()
 
         for batch in batches:
-            for text, *group in zip(batch.column("text"), *(batch.column(k) for k in keys), strict=True):
-                group = tuple(g.as_py() for g in group)
-                lang, found = group[0], Counter()
-                for term, n in Counter(_TERM.findall(text.as_py().lower())).items():
-                    if (lang, term) in known:
-                        key = known[lang, term]
-                    else:
-                        key = key_of(lang, term)
-                        if len(term) <= CACHED_BYTES:
-                            known[lang, term] = key
-                    if key is not None:
-                        found[key] += n
-                for key, n in found.items():
-                    counts[group, key] += 1 if per_document else n
-                if len(counts) > HELD_KEYS:
-                    yield flushed()
-                    counts.clear()
-                if len(known) > HELD_KEYS:
-                    known.clear()
-        if counts:
-            yield flushed()
+            groups = zip(*(batch.column(k).to_pylist() for k in keys), strict=True)
+            for text, group in zip(batch.column("text"), groups, strict=True):
+                terms = _TERM.findall(text.as_py().lower())
+                own = known.setdefault(group[0], _Keys(group[0], key_of))
+                found = counts.setdefault(group, Counter())
+                held -= len(found)
+                found.update(set(map(own.__getitem__, set(terms))) if per_document else map(own.__getitem__, terms))
+                held += len(found)
+                if held > HELD_KEYS:
+                    yield from flushed()
+                    held = 0
+        yield from flushed()
     return counted
 
 
