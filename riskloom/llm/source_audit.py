@@ -12,7 +12,6 @@ two prefixes share can let a rare one pass; the next exact count removes it.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -24,11 +23,11 @@ from pyspark.sql import functions as F
 
 from .tables import written
 
-FIRST_LEVEL = 6  # bytes of the first prefixes; every level doubles them
+FIRST_LEVEL, GROWTH = 8, 3  # bytes of the first prefixes, and how much longer each level's are
 BITS = 1 << 25
-HELD_KEYS, CACHED_BYTES = 300_000, 64
-# Letters are A-Z, a-z and all characters beyond ASCII; only A-Z are lower-cased.
-_TERM = re.compile(rb"[a-z\x80-\xff]+")
+HELD_KEYS, CACHED_BYTES = 800_000, 64
+# Letters are A-Z, a-z and all characters beyond ASCII; only A-Z are lower-cased, the rest separates terms.
+_LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 # A term's smoothed share of a group's occurrences, in billionths, plus one; exact.
 _SHARE = ("CAST(n + 5 AS decimal(26,0)) * CAST(1000000000 AS decimal(10,0)) "
           "div CAST(total + 5 * terms AS decimal(20,0)) + 1")
@@ -81,7 +80,7 @@ def _counted(keys: list[str], key_of: Callable[[bytes, bytes], bytes | None], pe
         for batch in batches:
             groups = zip(*(batch.column(k).to_pylist() for k in keys), strict=True)
             for text, group in zip(batch.column("text"), groups, strict=True):
-                terms = _TERM.findall(text.as_py().lower())
+                terms = text.as_py().translate(_LETTERS).split()
                 own = known.setdefault(group[0], _Keys(group[0], key_of))
                 found = counts.setdefault(group, Counter())
                 held -= len(found)
@@ -95,15 +94,15 @@ def _counted(keys: list[str], key_of: Callable[[bytes, bytes], bytes | None], pe
 
 
 def _extended(length: int, parents: bytes | None):
-    """The first ``length`` bytes of terms that a surviving prefix of half that length leads to."""
+    """The first ``length`` bytes of terms that a surviving prefix of the last level leads to."""
     table = None if parents is None else np.frombuffer(parents, np.uint32)
 
     def key_of(lang: bytes, term: bytes) -> bytes | None:
         term += b"\0"
         if table is not None:
-            if len(term) <= length // 2:
+            if len(term) <= length // GROWTH:
                 return None
-            bit = _bit(lang, term[:length // 2])
+            bit = _bit(lang, term[:length // GROWTH])
             if not table[bit // 32] >> (bit % 32) & 1:
                 return None
         return term[:length]
@@ -131,7 +130,7 @@ def kept_terms(docs: DataFrame, least: int = 30) -> DataFrame:
         kept = alive.where(whole) if kept is None else kept.union(alive.where(whole))
         if alive.where(~whole).isEmpty():
             return kept
-        length, parents = 2 * length, _bits_of(alive.where(~whole))
+        length, parents = GROWTH * length, _bits_of(alive.where(~whole))
 
 
 def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,14 +138,15 @@ def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     names: dict[str, list[str]] = {}
     for batch in batches:
-        for row in batch.to_pylist():
-            lang = row["lang"]
+        langs = batch.column("lang").to_numpy(zero_copy_only=False)
+        for lang in set(langs):
+            own = batch.filter(pa.array(langs == lang))
             if lang not in names:
-                names[lang] = [s["source"] for s in row["all"]]
+                names[lang] = own.column("sources")[0].as_py()
                 sums[lang] = np.zeros((len(names[lang]),) * 2, np.int64)
-            own = {s["source"]: s["share"] for s in row["own"]}
-            share = np.array([own.get(s["source"], s["unseen"]) for s in row["all"]], np.int64)
-            sums[lang] += np.abs(share[:, None] - share)
+            shares = own.column("shares").flatten().to_numpy().reshape(own.num_rows, -1)
+            for i in range(shares.shape[1]):
+                sums[lang][i] += np.abs(shares - shares[:, i:i + 1]).sum(axis=0)
     for lang, table in sums.items():
         for i, source in enumerate(names[lang]):
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(table), "source": [source] * len(table), "item": names[lang], "value": table[i]})
@@ -186,8 +186,9 @@ def source_divergence(docs: DataFrame, least: int = 30, best: int = 50, text_col
 
     unseen = groups.where("terms > 0").withColumn("n", F.lit(0)).groupBy("lang").agg(
         F.array_sort(F.collect_list(F.struct("source", share.alias("unseen")))).alias("all"))
-    per_term = shares.groupBy("lang", "item").agg(F.collect_list(F.struct("source", "share")).alias("own")).join(unseen, "lang")
-    gaps = per_term.select("lang", "own", "all").mapInArrow(_gaps, "lang string, source string, item string, value long")
+    per_term = shares.groupBy("lang", "item").agg(F.map_from_entries(F.collect_list(F.struct("source", "share"))).alias("own")).join(unseen, "lang")
+    filled = F.transform("all", lambda s: F.coalesce(F.try_element_at("own", s["source"]), s["unseen"]))
+    gaps = per_term.select("lang", F.col("all.source").alias("sources"), filled.alias("shares")).mapInArrow(_gaps, "lang string, source string, item string, value long")
     pairs = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").where("source != item").join(
         gaps.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")), ["lang", "source", "item"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
