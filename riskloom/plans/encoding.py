@@ -25,7 +25,7 @@ def ordinal_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _indicator_report(table: str, encoded: DataFrame, names: list[str], sources: dict[str, str]) -> DataFrame:
-    sums = encoded.agg(*[F.sum(F.col(n)).alias(n) for n in names]) if names else None
+    sums = encoded.agg(*[F.count_if(F.col(n) == 1).alias(n) for n in names]) if names else None
     if sums is None:
         return None
     structs = [F.struct(F.lit(table).alias("table_name"), F.lit(sources[n]).alias("column_name"),
@@ -63,7 +63,7 @@ def one_hot_encode(spark: SparkSession, source_dir: str, null_indicator: bool =
 def hybrid_encode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two-valued string columns as 0/1 codes, others one-hot (originals
     kept), for the application and previous-application tables; reports each
-    new column with its count of ones (codes summed)."""
+    new column with its count of ones."""
     parts = []
     for table, key in [("applications", "SK_ID_CURR"), ("previous_application", "SK_ID_PREV")]:
         df = applications(spark, source_dir) if table == "applications" else read_table(spark, source_dir, table)
