@@ -40,7 +40,7 @@ SAMPLE = 64
 MISSED = 1e-10
 # A pair of blocks fits the 16 bits that number an index's sets.
 LIST_BLOCK = 20_000
-FAMILY_GRAMS, FAMILY_BLOCK = 500_000, 4_000
+FAMILY_GRAMS, FAMILY_BLOCK = 500_000, 2_000
 PROBES = 1 << 20
 # What a binary search costs against merging one entry of a list, for each halving.
 PROBE_COST = 0.5
