@@ -178,7 +178,7 @@ def source_divergence(docs: DataFrame, least: int = 30, best: int = 50, text_col
               .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
               .join(vocabulary, "lang", "left").fillna(0, ["total", "terms"]).transform(lambda g: written(g, "source_audit")))
     share = F.expr(_SHARE)
-    shares = counts.join(groups, ["lang", "source"]).withColumn("share", share)
+    shares = written(counts.join(groups, ["lang", "source"]).select("lang", "source", "item", share.alias("share")), "source_audit")
 
     whole = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.max("terms").alias("terms"))
     usual = counts.groupBy("lang", "item").agg(F.sum("n").alias("n")).join(whole, "lang").select("lang", "item", share.alias("usual"))
