@@ -13,11 +13,11 @@ two prefixes share can let a rare one pass; the next exact count removes it.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +26,9 @@ from .tables import written
 FIRST_LEVEL, GROWTH = 8, 3  # bytes of the first prefixes, and how much longer each level's are
 BITS = 1 << 25
 HELD_KEYS, CACHED_BYTES = 800_000, 64
+HELD_TERMS, HELD_SUMS = 1_000_000, 3_000_000
 # Letters are A-Z, a-z and all characters beyond ASCII; only A-Z are lower-cased, the rest separates terms.
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
-# A term's smoothed share of a group's occurrences, in billionths, plus one; exact.
-_SHARE = ("CAST(n + 5 AS decimal(26,0)) * CAST(1000000000 AS decimal(10,0)) "
-          "div CAST(total + 5 * terms AS decimal(20,0)) + 1")
 
 
 def _bit(lang: bytes, prefix: bytes) -> int:
@@ -48,48 +46,78 @@ def _bits_of(prefixes: DataFrame) -> bytes:
 
 
 class _Keys(dict):
-    """What each term of a language counts for."""
+    """The number of the key that each term of a language counts for, -1 for none."""
 
-    def __init__(self, lang: bytes, key_of: Callable[[bytes, bytes], bytes | None]):
-        self.lang, self.key_of = lang, key_of
+    def __init__(self, lang: bytes, key_of: Callable[[bytes, bytes], bytes | None], numbers: dict[bytes, int]):
+        self.lang, self.key_of, self.numbers = lang, key_of, numbers
 
-    def __missing__(self, term: bytes) -> bytes | None:
+    def __missing__(self, term: bytes) -> int:
         if len(self) > HELD_KEYS:
             self.clear()
         key = self.key_of(self.lang, term)
+        number = -1 if key is None else self.numbers.setdefault(key, len(self.numbers))
         if len(term) <= CACHED_BYTES:
-            self[term] = key
-        return key
+            self[term] = number
+        return number
 
 
-def _counted(keys: list[str], key_of: Callable[[bytes, bytes], bytes | None], per_document: bool):
-    """Counts of the keys that ``key_of(lang, term)`` gives, for each value of the columns
-    ``keys``: documents that hold the key, or all its occurrences."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[bytes, ...], Counter] = {}
-        known: dict[bytes, _Keys] = {}
-        held = 0
+def _summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct ``keys``, and each column's sum for them."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in columns)
 
-        def flushed() -> Iterator[pa.RecordBatch]:
-            for group, found in counts.items():
-                found.pop(None, None)
-                columns = {name: pa.repeat(pa.scalar(value, pa.binary()), len(found)) for name, value in zip(keys, group, strict=True)}
-                yield pa.RecordBatch.from_pydict({**columns, "prefix": pa.array(found.keys(), pa.binary()), "n": pa.array(found.values(), pa.int64())})
-            counts.clear()
 
+def _counted(key_of: Callable[[bytes, bytes], bytes | None]):
+    """For each language and source, the documents that hold a key, and its occurrences.
+
+    Keys are what ``key_of(lang, term)`` gives; inside a task they are numbers, and
+    a number with its group or document in the upper half is one integer."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict[tuple[bytes, bytes], int] = {}
+        numbers: dict[bytes, int] = {}
+        known: dict[bytes, _Keys] = {}
+        terms_of: list[np.ndarray] = []  # of documents not counted yet
+        group_of: list[int] = []
+        sums: list[tuple[np.ndarray, ...]] = []
+
+        def count() -> None:
+            documents = np.repeat(np.arange(len(terms_of)), [len(t) for t in terms_of])
+            seen, n = np.unique(documents << 32 | np.concatenate(terms_of), return_counts=True)
+            sums.append(_summed(np.array(group_of)[seen >> 32] << 32 | seen & 0xFFFFFFFF, np.ones_like(n), n))
+            terms_of.clear()
+            group_of.clear()
+
+        def flushed() -> pa.RecordBatch:
+            keys, documents, n = _summed(*map(np.concatenate, zip(*sums, strict=True)))
+            langs, sources = (pa.array(names, pa.binary()).take(pa.array(keys >> 32)) for names in zip(*groups, strict=True))
+            prefixes = pa.array(numbers, pa.binary()).take(pa.array(keys & 0xFFFFFFFF))
+            for held in (sums, numbers, known):
+                held.clear()
+            return pa.RecordBatch.from_pydict({"lang": langs, "source": sources, "prefix": prefixes, "docs": documents, "n": n})
+
+        waiting = 0
         for batch in batches:
-            groups = zip(*(batch.column(k).to_pylist() for k in keys), strict=True)
-            for text, group in zip(batch.column("text"), groups, strict=True):
+            for text, *group in zip(batch.column("text"), *(batch.column(k).to_pylist() for k in ("lang", "source")), strict=True):
                 terms = text.as_py().translate(_LETTERS).split()
-                own = known.setdefault(group[0], _Keys(group[0], key_of))
-                found = counts.setdefault(group, Counter())
-                held -= len(found)
-                found.update(set(map(own.__getitem__, set(terms))) if per_document else map(own.__getitem__, terms))
-                held += len(found)
-                if held > HELD_KEYS:
-                    yield from flushed()
-                    held = 0
-        yield from flushed()
+                if group[0] not in known:
+                    known[group[0]] = _Keys(group[0], key_of, numbers)
+                found = np.fromiter(map(known[group[0]].__getitem__, terms), np.int64, len(terms))
+                terms_of.append(found[found >= 0])
+                group_of.append(groups.setdefault(tuple(group), len(groups)))
+                waiting += len(terms)
+                if waiting > HELD_TERMS:
+                    count()
+                    waiting = 0
+                    if sum(len(s[0]) for s in sums) > HELD_SUMS:
+                        sums[:] = [_summed(*map(np.concatenate, zip(*sums, strict=True)))]
+                        if len(sums[0][0]) > HELD_SUMS // 2:
+                            yield flushed()
+        if terms_of:
+            count()
+        if sums:
+            yield flushed()
     return counted
 
 
@@ -109,47 +137,64 @@ def _extended(length: int, parents: bytes | None):
     return key_of
 
 
-def _among(terms: bytes):
-    """Whole terms whose bit is set."""
-    table = np.frombuffer(terms, np.uint32)
-
-    def key_of(lang: bytes, term: bytes) -> bytes | None:
-        bit = _bit(lang, term + b"\0")
-        return term + b"\0" if table[bit // 32] >> (bit % 32) & 1 else None
-    return key_of
-
-
 def kept_terms(docs: DataFrame, least: int = 30) -> DataFrame:
-    """``(lang, prefix)``: each language's terms, with their final zero byte, that at
-    least ``least`` of its documents hold.  ``docs`` has binary columns ``lang`` and ``text``."""
+    """``(lang, item, own)``: each language's terms that at least ``least`` of its documents
+    hold, with their occurrences in each source.  ``docs`` has binary columns
+    ``lang``, ``source`` and ``text``."""
     length, parents, kept = FIRST_LEVEL, None, None
+    whole = F.expr("endswith(prefix, X'00')")
     while True:
-        found = docs.select("lang", "text").mapInArrow(_counted(["lang"], _extended(length, parents), True), "lang binary, prefix binary, n long")
-        alive = written(found.groupBy("lang", "prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("lang", "prefix"), "source_audit")
-        whole = F.expr("endswith(prefix, X'00')")
-        kept = alive.where(whole) if kept is None else kept.union(alive.where(whole))
+        found = docs.select("lang", "source", "text").mapInArrow(_counted(_extended(length, parents)), "lang binary, source binary, prefix binary, docs long, n long")
+        # tasks have summed their rows already, so one exchange serves both sums
+        by_source = found.repartition("lang", "prefix").groupBy("lang", "prefix", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+        alive = written(by_source.groupBy("lang", "prefix").agg(
+            F.sum("docs").alias("docs"), F.collect_list(F.when(whole, F.struct(F.col("source").cast("string").alias("source"), "n"))).alias("own")).where(F.col("docs") >= least), "source_audit")
+        terms = alive.where(whole).selectExpr("CAST(lang AS string) lang", "CAST(substr(prefix, 1, length(prefix) - 1) AS string) item", "own")
+        kept = terms if kept is None else kept.union(terms)
         if alive.where(~whole).isEmpty():
             return kept
         length, parents = GROWTH * length, _bits_of(alive.where(~whole))
 
 
-def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the absolute differences between all sources of a language, over the terms of a task."""
+def _shares(n: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:
+    """``1 + floor(10**9 * (n + 5) / (total + 5 * terms))``, exact: three digits at a time stay within 64 bits."""
+    rest, whole, share = n + 5, total + 5 * terms, 0
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, whole)
+        share = share * 1000 + digits
+    return share + 1
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Terms that a source uses more than its language, and the differences between all
+    sources of a language, summed over the terms of a task."""
     sums: dict[str, np.ndarray] = {}
-    names: dict[str, list[str]] = {}
+    names: dict[str, pa.Array] = {}
+
+    def rows(part: str, lang: str, source: pa.Array, item: pa.Array, value: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(value)), "source": source, "part": pa.repeat(part, len(value)), "item": item, "value": value})
+
     for batch in batches:
         langs = batch.column("lang").to_numpy(zero_copy_only=False)
         for lang in set(langs):
-            own = batch.filter(pa.array(langs == lang))
+            terms = batch.filter(pa.array(langs == lang))
+            groups, own = terms.column("groups")[0].values, terms.column("own")
+            sources, totals = groups.field("source"), groups.field("total").to_numpy()
             if lang not in names:
-                names[lang] = own.column("sources")[0].as_py()
-                sums[lang] = np.zeros((len(names[lang]),) * 2, np.int64)
-            shares = own.column("shares").flatten().to_numpy().reshape(own.num_rows, -1)
-            for i in range(shares.shape[1]):
+                names[lang], sums[lang] = sources, np.zeros((len(sources),) * 2, np.int64)
+            n = np.zeros((len(terms), len(sources)), np.int64)
+            cells = own.flatten()
+            n[np.repeat(np.arange(len(terms)), pc.list_value_length(own).to_numpy()), pc.index_in(cells.field("source"), sources).to_numpy()] = cells.field("n").to_numpy()
+            vocabulary = terms.column("terms")[0].as_py()
+            shares = _shares(n, totals, vocabulary)
+            for i in range(len(sources)):
                 sums[lang][i] += np.abs(shares - shares[:, i:i + 1]).sum(axis=0)
+            more = shares - _shares(n.sum(axis=1), totals.sum(), vocabulary)[:, None]
+            at, by = np.nonzero((n > 0) & (more > 0))
+            yield rows("term", lang, sources.take(pa.array(by)), terms.column("item").take(pa.array(at)), more[at, by])
     for lang, table in sums.items():
         for i, source in enumerate(names[lang]):
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(table), "source": [source] * len(table), "item": names[lang], "value": table[i]})
+            yield rows("pair", lang, pa.repeat(source, len(table)), names[lang], table[i])
 
 
 def source_divergence(docs: DataFrame, least: int = 30, best: int = 50, text_col: str = "text",
@@ -167,31 +212,16 @@ def source_divergence(docs: DataFrame, least: int = 30, best: int = 50, text_col
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).cast("binary").alias(name)
                          for name, c in (("lang", lang_col), ("source", source_col), ("text", text_col))])
-    kept = written(kept_terms(docs, least), "source_audit")
-    found = docs.mapInArrow(_counted(["lang", "source"], _among(_bits_of(kept)), False), "lang binary, source binary, prefix binary, n long")
-    counts = written(
-        found.groupBy("lang", "source", "prefix").agg(F.sum("n").alias("n")).join(kept, ["lang", "prefix"], "left_semi").selectExpr(
-            "CAST(lang AS string) lang", "CAST(source AS string) source", "CAST(substr(prefix, 1, length(prefix) - 1) AS string) item", "n"), "source_audit")
-
-    vocabulary = kept.groupBy(F.col("lang").cast("string").alias("lang")).agg(F.count(F.lit(1)).alias("terms"))
-    groups = (docs.select(F.col("lang").cast("string"), F.col("source").cast("string")).distinct()
-              .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-              .join(vocabulary, "lang", "left").fillna(0, ["total", "terms"]).transform(lambda g: written(g, "source_audit")))
-    share = F.expr(_SHARE)
-    shares = written(counts.join(groups, ["lang", "source"]).select("lang", "source", "item", share.alias("share")), "source_audit")
-
-    whole = groups.groupBy("lang").agg(F.sum("total").alias("total"), F.max("terms").alias("terms"))
-    usual = counts.groupBy("lang", "item").agg(F.sum("n").alias("n")).join(whole, "lang").select("lang", "item", share.alias("usual"))
-    terms = shares.join(usual, ["lang", "item"]).where("share > usual").select("lang", "source", F.lit("term").alias("part"), "item", (F.col("share") - F.col("usual")).alias("value"))
-
-    unseen = groups.where("terms > 0").withColumn("n", F.lit(0)).groupBy("lang").agg(
-        F.array_sort(F.collect_list(F.struct("source", share.alias("unseen")))).alias("all"))
-    per_term = shares.groupBy("lang", "item").agg(F.map_from_entries(F.collect_list(F.struct("source", "share"))).alias("own")).join(unseen, "lang")
-    filled = F.transform("all", lambda s: F.coalesce(F.try_element_at("own", s["source"]), s["unseen"]))
-    gaps = per_term.select("lang", F.col("all.source").alias("sources"), filled.alias("shares")).mapInArrow(_gaps, "lang string, source string, item string, value long")
+    kept = kept_terms(docs, least)
+    totals = kept.select("lang", F.inline("own")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    groups = written(docs.select(F.col("lang").cast("string"), F.col("source").cast("string")).distinct()
+                     .join(totals, ["lang", "source"], "left").fillna(0, ["total"]), "source_audit")
+    by_lang = groups.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("groups")).join(
+        kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang")
+    found = written(kept.join(by_lang, "lang").mapInArrow(_compared, "lang string, source string, part string, item string, value long"), "source_audit")
+
     pairs = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").where("source != item").join(
-        gaps.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")), ["lang", "source", "item"], "left").select(
+        found.where("part = 'pair'").groupBy("lang", "source", "item").agg(F.sum("value").alias("value")), ["lang", "source", "item"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
-
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    return pairs.withColumn("rank", rank).union(terms.withColumn("rank", rank).where(F.col("rank") <= best))
+    return pairs.withColumn("rank", rank).union(found.where("part = 'term'").withColumn("rank", rank).where(F.col("rank") <= best))
