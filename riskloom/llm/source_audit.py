@@ -12,6 +12,7 @@ two prefixes share can let a rare one pass; the next exact count removes it.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -69,11 +70,14 @@ def _summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in columns)
 
 
-def _counted(key_of: Callable[[bytes, bytes], bytes | None]):
+def _counted(key_of: Callable[[bytes, bytes], bytes | None], shortest: int = 0):
     """For each language and source, the documents that hold a key, and its occurrences.
 
     Keys are what ``key_of(lang, term)`` gives; inside a task they are numbers, and
-    a number with its group or document in the upper half is one integer."""
+    a number with its group or document in the upper half is one integer.  Terms of
+    fewer than ``shortest`` bytes are passed over."""
+    long_enough = re.compile(rb"(?<![^ ])[^ ]{%d,}" % shortest).findall if shortest else bytes.split
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple[bytes, bytes], int] = {}
         numbers: dict[bytes, int] = {}
@@ -100,7 +104,7 @@ def _counted(key_of: Callable[[bytes, bytes], bytes | None]):
         waiting = 0
         for batch in batches:
             for text, *group in zip(batch.column("text"), *(batch.column(k).to_pylist() for k in ("lang", "source")), strict=True):
-                terms = text.as_py().translate(_LETTERS).split()
+                terms = long_enough(text.as_py().translate(_LETTERS))
                 if group[0] not in known:
                     known[group[0]] = _Keys(group[0], key_of, numbers)
                 found = np.fromiter(map(known[group[0]].__getitem__, terms), np.int64, len(terms))
@@ -128,8 +132,6 @@ def _extended(length: int, parents: bytes | None):
     def key_of(lang: bytes, term: bytes) -> bytes | None:
         term += b"\0"
         if table is not None:
-            if len(term) <= length // GROWTH:
-                return None
             bit = _bit(lang, term[:length // GROWTH])
             if not table[bit // 32] >> (bit % 32) & 1:
                 return None
@@ -144,7 +146,7 @@ def kept_terms(docs: DataFrame, least: int = 30) -> DataFrame:
     length, parents, kept = FIRST_LEVEL, None, None
     whole = F.expr("endswith(prefix, X'00')")
     while True:
-        found = docs.select("lang", "source", "text").mapInArrow(_counted(_extended(length, parents)), "lang binary, source binary, prefix binary, docs long, n long")
+        found = docs.select("lang", "source", "text").mapInArrow(_counted(_extended(length, parents), length // GROWTH if parents else 0), "lang binary, source binary, prefix binary, docs long, n long")
         # tasks have summed their rows already, so one exchange serves both sums
         by_source = found.repartition("lang", "prefix").groupBy("lang", "prefix", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
         alive = written(by_source.groupBy("lang", "prefix").agg(
