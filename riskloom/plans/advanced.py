@@ -103,7 +103,7 @@ def biscale_matrix(spark: SparkSession, source_dir: str, rounds: int = 10) -> Da
     return out
 
 
-def lowrank_impute(spark: SparkSession, source_dir: str, rounds: int = 5) -> DataFrame:
+def lowrank_impute(spark: SparkSession, source_dir: str, rounds: int = 30) -> DataFrame:
     apps = applications(spark, source_dir)
     cols = [c for c in _numeric_app(apps) if not c.startswith("FLAG_DOCUMENT_")]
     return impute.lowrank_impute(apps, "SK_ID_CURR", cols, rounds=rounds)
