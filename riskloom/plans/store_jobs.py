@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +22,18 @@ def feature_store_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return listing.where(F.col("name").isin("life_stage", "row_features"))
 
 
+def _payment_totals(pdf: pd.DataFrame) -> dict[str, float]:
+    """Counts, lateness and shortfall of payment rows, missing values as 0."""
+    days, paid, due, amount = (pdf[c].to_numpy("float64") for c in ("DAYS_INSTALMENT", "DAYS_ENTRY_PAYMENT", "AMT_INSTALMENT", "AMT_PAYMENT"))
+    late, short = (np.where(np.isnan(x), 0.0, x) for x in (paid - days, due - amount))
+    return {"n_payments": float(len(pdf)), "n_late": float((late > 0).sum()), "late_days_sum": float(late.clip(min=0).sum()),
+            "late_days_max": float(late.max()), "short_sum": float(short.clip(min=0).sum())}
+
+
 def payment_behaviour(pdf: pd.DataFrame) -> pd.DataFrame:
     """An example user function over one applicant's payment rows (pandas):
     counts, lateness and shortfall, as one partial feature row."""
-    late = (pdf["DAYS_ENTRY_PAYMENT"] - pdf["DAYS_INSTALMENT"]).fillna(0.0)
-    short = (pdf["AMT_INSTALMENT"] - pdf["AMT_PAYMENT"]).fillna(0.0)
-    return pd.DataFrame({
-        "SK_ID_CURR": [pdf["SK_ID_CURR"].iloc[0]],
-        "n_payments": [float(len(pdf))],
-        "n_late": [float((late > 0).sum())],
-        "late_days_sum": [float(late.clip(lower=0).sum())],
-        "late_days_max": [float(late.max())],
-        "short_sum": [float(short.clip(lower=0).sum())],
-        "n_loans": [float(pdf["SK_ID_PREV"].nunique())],
-    })
+    return pd.DataFrame({"SK_ID_CURR": [pdf["SK_ID_CURR"].iloc[0]], **_payment_totals(pdf), "n_loans": float(pdf["SK_ID_PREV"].nunique())})
 
 
 PAYMENT_SCHEMA = ("SK_ID_CURR long, n_payments double, n_late double, late_days_sum double, late_days_max double, "
@@ -50,14 +49,14 @@ HISTORY_COMBINERS = {"n_payments": "sum", "n_late": "sum", "late_days_sum": "sum
 def history_behaviour(pdf: pd.DataFrame) -> pd.DataFrame:
     """An example user function over all of an applicant's history rows; the
     column ``history`` names the table that a row comes from."""
-    payments = pdf[pdf["history"] == "installments_payments"]
-    out = payment_behaviour(payments) if len(payments) else pd.DataFrame({"SK_ID_CURR": [pdf["SK_ID_CURR"].iloc[0]]})
-    out = out.reindex(columns=["SK_ID_CURR", *HISTORY_COMBINERS])
-    for column, table in HISTORIES.items():
-        out[column] = float((pdf["history"] == table).sum())
-    out["months_past_due"] = float((pdf["SK_DPD"] > 0).sum())
-    out["past_due_max"] = pdf["SK_DPD"].astype("float64").max()
-    return out
+    rows = {column: (pdf["history"] == table).to_numpy() for column, table in HISTORIES.items()}
+    payments = rows["n_payments"]
+    past_due = pdf["SK_DPD"].to_numpy("float64")
+    past_due = past_due[~np.isnan(past_due)]
+    out = dict.fromkeys(HISTORY_COMBINERS, np.nan) | (_payment_totals(pdf[payments]) if payments.any() else {})
+    out |= {column: float(own.sum()) for column, own in rows.items()}
+    out |= {"months_past_due": float((past_due > 0).sum()), "past_due_max": past_due.max() if len(past_due) else np.nan}
+    return pd.DataFrame({"SK_ID_CURR": [pdf["SK_ID_CURR"].iloc[0]], **out})
 
 
 def custom_group_features(spark: SparkSession, source_dir: str) -> DataFrame:
