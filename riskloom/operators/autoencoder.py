@@ -1,18 +1,21 @@
 """A tied-weight autoencoder trained with distributed full-batch gradients.
 
-Each epoch, every partition computes the gradient of the squared
-reconstruction error over its rows (Arrow batches to NumPy) and emits it as
-one row; the per-partition gradients (model-sized, not data-sized) are
+Rows are standardised and packed once, each into a single binary value, so that an epoch
+does not move hundreds of columns cell by cell.  Each epoch, every partition computes the
+gradient of the squared reconstruction error over its rows and emits it as one row; the per-partition gradients (model-sized, not data-sized) are
 summed and RMSProp updates the weights, which are shipped with the next
 epoch's tasks.  Encoding is then a per-partition map.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from .moments import column_moments
 
 
 def _init(dims: list[int], seed: int) -> list[np.ndarray]:
@@ -63,32 +66,55 @@ def _gradients(x, params):
     return grads, loss
 
 
-def train_autoencoder(df: DataFrame, cols: list[str], dims: list[int], epochs: int = 5, lr: float = 1e-3,
+def standardised_rows(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """``(key, x)``: z-scores with the sample std, as packed doubles.  A missing value, and any value of a column
+    without spread, is 0."""
+    moments = column_moments(df, cols)
+    mean = np.array([np.nan if moments[c].mean is None else moments[c].mean for c in cols])
+    std = np.array([moments[c].std or np.nan for c in cols])
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.empty((batch.num_rows, len(cols)))
+            for i, column in enumerate(batch.columns[1:]):
+                x[:, i] = column.to_numpy(zero_copy_only=False)
+            x = np.nan_to_num((x - mean) / std)
+            yield pa.RecordBatch.from_pydict({key: batch.column(0).cast(pa.int64()), "x": pa.array([row.tobytes() for row in x], pa.binary())})
+
+    return df.select(key, *cols).mapInArrow(packed, f"{key} long, x binary")
+
+
+def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("x").to_pylist())).reshape(batch.num_rows, -1)
+
+
+def train_autoencoder(rows: DataFrame, width: int, dims: list[int], epochs: int = 5, lr: float = 1e-3,
                       seed: int = 11) -> tuple[list[np.ndarray], list[float]]:
-    """Fit on standardised, zero-filled columns; returns weights and losses."""
-    params = _init([len(cols)] + dims, seed)
+    """Fit on :func:`standardised_rows` of ``width`` columns; returns weights and losses."""
+    params = _init([width] + dims, seed)
     cache = [np.zeros_like(p) for p in params]
     losses = []
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    data = rows.select("x")
     n_rows = data.count()
     for _ in range(epochs):
         current = [p.copy() for p in params]
 
         def part(batches, current=current):
             total, loss = None, 0.0
-            for pdf in batches:
-                x = np.nan_to_num(pdf[cols].to_numpy(dtype="float64"))
-                g, lval = _gradients(x, current)
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                g, lval = _gradients(_unpacked(batch), current)
                 total = g if total is None else [a + b for a, b in zip(total, g)]
                 loss += lval
             if total is None:
                 return
             flat = np.concatenate([t.ravel() for t in total])
-            yield pd.DataFrame({"grad": [flat.tobytes()], "loss": [loss]})
+            yield pa.RecordBatch.from_pydict({"grad": [flat.tobytes()], "loss": [loss]})
 
-        rows = data.mapInPandas(part, "grad binary, loss double").collect()
-        flat = sum(np.frombuffer(r["grad"], dtype="float64") for r in rows) / max(n_rows, 1)
-        losses.append(sum(r["loss"] for r in rows) / max(n_rows, 1))
+        sums = data.mapInArrow(part, "grad binary, loss double").collect()
+        flat = sum((np.frombuffer(r["grad"], dtype="float64") for r in sums), np.zeros(sum(p.size for p in params))) / max(n_rows, 1)
+        losses.append(sum(r["loss"] for r in sums) / max(n_rows, 1))
         offset = 0
         for i, p in enumerate(params):
             g = flat[offset: offset + p.size].reshape(p.shape)
@@ -98,18 +124,17 @@ def train_autoencoder(df: DataFrame, cols: list[str], dims: list[int], epochs: i
     return params, losses
 
 
-def encode(df: DataFrame, key: str, cols: list[str], params: list[np.ndarray]) -> DataFrame:
-    """key, code_1..code_m and reconstruction_error per row."""
-    m = params[-3].shape[1]
+def encode(rows: DataFrame, key: str, params: list[np.ndarray]) -> DataFrame:
+    """key, code_1..code_m and reconstruction_error per row of :func:`standardised_rows`."""
+    names = [f"code_{i + 1}" for i in range(params[-3].shape[1])]
 
     def part(batches):
-        for pdf in batches:
-            x = np.nan_to_num(pdf[cols].to_numpy(dtype="float64"))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = _unpacked(batch)
             hs, outs = _forward(x, params)
-            out = pd.DataFrame(hs[-1], columns=[f"code_{i + 1}" for i in range(m)])
-            out.insert(0, key, pdf[key].to_numpy())
-            out["reconstruction_error"] = ((outs[-1] - x) ** 2).mean(1)
-            yield out
+            yield pa.RecordBatch.from_pydict({key: batch.column(key), **dict(zip(names, hs[-1].T.copy(), strict=True)),
+                                              "reconstruction_error": ((outs[-1] - x) ** 2).mean(1)})
 
-    schema = ", ".join([f"{key} long"] + [f"code_{i + 1} double" for i in range(m)] + ["reconstruction_error double"])
-    return df.select(key, *[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(part, schema)
+    return rows.mapInArrow(part, ", ".join([f"{key} long", *[f"{c} double" for c in names], "reconstruction_error double"]))
